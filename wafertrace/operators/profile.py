@@ -36,15 +36,23 @@ def long_form(df: DataFrame, sensors: Sequence[str], keep: Sequence[str] = ()) -
     return df.select(*keep, F.posexplode(arr).alias("_idx", "value"))
 
 
-def sensor_stats(runs: DataFrame, sensors: Sequence[str] | None = None) -> DataFrame:
+def sensor_stats(
+    runs: DataFrame,
+    sensors: Sequence[str] | None = None,
+    key: Sequence[str] = (RUN_ID,),
+    dedupe: bool = True,
+) -> DataFrame:
     """Per-sensor counts and moments over the distinct runs.
 
+    With ``dedupe`` off every row counts as its own run (for sources whose rows
+    are runs by construction).
+
     Columns: sensor, position, runs, nulls, nans, infinites, finite, present,
     missing_ratio, variance (over present readings), min, max, mean, stddev (over
     finite readings).
     """
     sensors = list(sensors) if sensors is not None else sensor_columns(runs)
-    base = distinct_runs(runs, sensors)
+    base = distinct_runs(runs, sensors, key=key) if dedupe else runs.select(*sensors)
     v = F.col("value")
     finite = F.when(~is_missing(v) & ~is_infinite(v), v)
     present = F.when(~is_missing(v), v)

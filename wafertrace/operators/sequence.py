@@ -45,29 +45,49 @@ def bucket_count(rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> i
 
 def range_buckets(
     df: DataFrame,
-    time_col: str,
-    keys: Sequence[str],
+    order_cols: Sequence[str],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     num_buckets: int | None = None,
 ) -> DataFrame:
-    """Split ``df`` into contiguous, balanced slices of the (time, keys) order.
+    """Split ``df`` into contiguous, balanced slices of the ``order_cols`` order.
 
-    Adds ``_tu`` (time in microseconds) and ``_bucket`` (0-based slice number, in
-    order).  The result is checkpointed and hash-partitioned by ``_bucket``, and
-    sorted by (bucket, time, keys) within partitions.
+    Adds ``_bucket`` (0-based slice number, in order).  ``order_cols`` must be a
+    total order (unique per row).  The result is checkpointed, hash-partitioned by
+    ``_bucket`` and sorted by (bucket, order) within partitions, so later
+    per-bucket windows and aggregates run without another shuffle.
     """
     n = num_buckets if num_buckets is not None else bucket_count(df.count(), rows_per_bucket)
-    order = [time_col, *keys]
     ranged = (
-        df.withColumn(TU, micros(time_col))
-        .repartitionByRange(n, *order)
+        df.repartitionByRange(n, *order_cols)
         .withColumn(BUCKET, F.spark_partition_id())
         .repartition(n, BUCKET)
-        .sortWithinPartitions(BUCKET, TU, *keys)
+        .sortWithinPartitions(BUCKET, *order_cols)
     )
     return cut_lineage(ranged)
 
 
+def time_buckets(
+    df: DataFrame,
+    time_col: str,
+    keys: Sequence[str],
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    num_buckets: int | None = None,
+) -> DataFrame:
+    """:func:`range_buckets` on (time, keys), adding ``_tu``: the time in microseconds."""
+    return range_buckets(df.withColumn(TU, micros(time_col)), [TU, *keys], rows_per_bucket, num_buckets)
+
+
+def bucket_offsets(bucketed: DataFrame) -> DataFrame:
+    """Rows per bucket (``cnt``) and rows in all earlier buckets (``offset``).
+
+    One row per bucket; the window over it runs in a single task, which the
+    bucket cap keeps small.
+    """
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    counts = bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.select(BUCKET, "cnt", F.coalesce(F.sum("cnt").over(before), F.lit(0)).cast("long").alias("offset"))
+
+
 def _valid_struct(sensor: str, keys: Sequence[str]) -> Column:
     """(time, keys..., value) of a row whose reading is present, else null.
 
@@ -234,13 +254,14 @@ def fill_bucketed(
     return joined.select(*keep, "cnt", "offset", *out)
 
 
-def with_position(bucketed: DataFrame, summary: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:
-    """Add the 0-based place of each row in the global (time, keys) order."""
-    order = [F.col(TU), *[F.col(k) for k in keys]]
-    rn = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order))
-    return bucketed.join(summary.select(BUCKET, "offset"), BUCKET).withColumn(
-        name, (F.col("offset") + rn - 1).cast("long")
-    ).drop("offset")
+def with_position(bucketed: DataFrame, order_cols: Sequence[str], name: str = "position") -> DataFrame:
+    """Add the 0-based place of each row in the global order of ``order_cols``."""
+    rn = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*[F.col(c) for c in order_cols]))
+    return (
+        bucketed.join(bucket_offsets(bucketed).select(BUCKET, "offset"), BUCKET)
+        .withColumn(name, (F.col("offset") + rn - 1).cast("long"))
+        .drop("offset")
+    )
 
 
 def _row_window(keys: Sequence[str]) -> Window:

@@ -25,14 +25,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     bucket a row was given).  The folder comes from the session
     (``spark.checkpoint.dir``); jobs never pick a machine-local one themselves.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        if conf_dir:
-            spark.sparkContext.setCheckpointDir(conf_dir)
-        else:
-            raise RuntimeError(
-                "wafertrace needs a shared checkpoint folder: set spark.checkpoint.dir "
-                "(or SparkContext.setCheckpointDir) before running ordered jobs"
-            )
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; set one only when the session has none.
+
+    The fallback lies inside the session's warehouse folder, which a cluster
+    keeps on shared storage, never in a machine-local temporary folder.
+    """
+    found = checkpoint_dir(spark)
+    if found is not None:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(found)
+        return found
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    fallback = f"{warehouse.rstrip('/')}/_wafertrace_checkpoints"
+    spark.sparkContext.setCheckpointDir(fallback)
+    return spark.sparkContext.getCheckpointDir() or fallback
