@@ -105,4 +105,9 @@ def pearson(y: str | Column, x: str | Column) -> Column:
     sxx = F.regr_sxx(yy, xx)
     syy = F.regr_syy(yy, xx)
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when(F.isnan(r), F.lit(None).cast("double")).otherwise(r)
+    # A constant side is detected exactly (min = max over the pairs): rounding in
+    # the running means can leave a tiny non-zero variance for a constant column.
+    x_pair = F.when(yy.isNotNull(), xx)
+    y_pair = F.when(xx.isNotNull(), yy)
+    constant = (F.min(x_pair) == F.max(x_pair)) | (F.min(y_pair) == F.max(y_pair))
+    return F.when(constant | F.isnan(r), F.lit(None).cast("double")).otherwise(r)

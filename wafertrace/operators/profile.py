@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wafertrace.functions.columns import is_infinite, is_missing, passed_flag, pearson
-from wafertrace.sources.runs import LABEL, RUN_ID, distinct_runs, sensor_columns, sensor_position
+from wafertrace.sources.runs import LABEL, RUN_ID, sensor_columns, sensor_position
 
 # Percentiles reported by the one-pass percentile summary.
 PROFILE_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -36,6 +36,24 @@ def long_form(df: DataFrame, sensors: Sequence[str], keep: Sequence[str] = ()) -
     return df.select(*keep, F.posexplode(arr).alias("_idx", "value"))
 
 
+def distinct_long_form(
+    runs: DataFrame, sensors: Sequence[str], key: Sequence[str] = (RUN_ID,), dedupe: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Long form with each (run, sensor) reading once.
+
+    Copies of a run are equal in every column, so de-duplicating (key, sensor)
+    pairs equals de-duplicating runs.  Doing it on the narrow long rows lets the
+    aggregation stay code-generated (a 590-column aggregation buffer does not),
+    and its map-side partial step collapses the copies of a heavily repeated
+    run before they are shuffled.
+    """
+    cols = list(dict.fromkeys([*key, *keep]))
+    long = long_form(runs, sensors, keep=cols)
+    if dedupe:
+        long = long.dropDuplicates([*key, "_idx"])
+    return long
+
+
 def sensor_stats(
     runs: DataFrame,
     sensors: Sequence[str] | None = None,
@@ -52,11 +70,10 @@ def sensor_stats(
     finite readings).
     """
     sensors = list(sensors) if sensors is not None else sensor_columns(runs)
-    base = distinct_runs(runs, sensors, key=key) if dedupe else runs.select(*sensors)
     v = F.col("value")
     finite = F.when(~is_missing(v) & ~is_infinite(v), v)
     present = F.when(~is_missing(v), v)
-    agg = long_form(base, sensors).groupBy("_idx").agg(
+    agg = distinct_long_form(runs, sensors, key, dedupe).groupBy("_idx").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(v.isNull()).alias("nulls"),
         F.count_if(F.isnan(v)).alias("nans"),
@@ -121,11 +138,10 @@ def approx_sensor_percentiles(
     accuracy a returned value's rank is within n / 10000 of the target rank.
     """
     sensors = sensor_columns(runs)
-    base = distinct_runs(runs, sensors)
     v = F.col("value")
     finite = F.when(~is_missing(v) & ~is_infinite(v), v)
     fractions = F.array(*[F.lit(p / 100.0) for p in percentiles])
-    agg = long_form(base, sensors).groupBy("_idx").agg(
+    agg = distinct_long_form(runs, sensors).groupBy("_idx").agg(
         F.count(finite).alias("n"),
         F.percentile_approx(finite, fractions, accuracy).alias("values"),
     )
@@ -145,11 +161,11 @@ def all_sensor_outcome_correlation(runs: DataFrame) -> DataFrame:
     over the pairs, or when any paired reading is infinite.  Readings are raw.
     """
     sensors = sensor_columns(runs)
-    base = distinct_runs(runs, [*sensors, LABEL]).select(RUN_ID, *sensors, passed_flag(LABEL).alias("passed"))
+    base = runs.withColumn("passed", passed_flag(LABEL))
     v = F.col("value")
     present = F.when(~is_missing(v), v)
     passed_pair = F.when(~is_missing(v), F.col("passed").cast("double"))
-    agg = long_form(base, sensors, keep=["passed"]).groupBy("_idx").agg(
+    agg = distinct_long_form(base, sensors, keep=["passed"]).groupBy("_idx").agg(
         F.count(present).alias("pairs"),
         F.count_if(is_infinite(v)).alias("_inf"),
         pearson(passed_pair, present).alias("_r"),

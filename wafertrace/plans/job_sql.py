@@ -128,7 +128,7 @@ SENSOR_PROFILE_SQL = (
 
 ALL_SENSOR_OUTCOME_CORRELATION_SQL = f"""WITH {_RUNS},\n{_LONG}
 SELECT sensor, count(*) AS pairs,
-       CASE WHEN count(*) < 2 OR count(*) FILTER (WHERE isinf(value)) > 0 OR var_pop(value) = 0 OR var_pop(passed) = 0
+       CASE WHEN count(*) < 2 OR count(*) FILTER (WHERE isinf(value)) > 0 OR min(value) = max(value) OR min(passed) = max(passed)
             THEN NULL ELSE corr(value, passed) END AS correlation
 FROM (SELECT sensor, value, CASE WHEN pass_fail = -1 THEN 1.0 ELSE 0.0 END AS passed
       FROM long WHERE value IS NOT NULL AND NOT isnan(value))
@@ -289,7 +289,7 @@ FROM fact ORDER BY outcome, timestamp, run_id"""
 
 SENSOR_OUTCOME_CORRELATION_SQL = f"""{_BASE},\n{_FILLED},
 c AS (
-    SELECT sensor, CASE WHEN var_pop(filled) = 0 OR var_pop(passed) = 0 THEN NULL
+    SELECT sensor, CASE WHEN min(filled) = max(filled) OR min(passed) = max(passed) THEN NULL
                         ELSE corr(filled, passed) END AS correlation
     FROM filled GROUP BY sensor
 )
@@ -299,7 +299,7 @@ FROM c ORDER BY correlation ASC NULLS LAST, sensor"""
 
 SENSOR_CORRELATION_MATRIX_SQL = f"""{_BASE},\n{_FILLED}
 SELECT a.sensor AS sensor_a, b.sensor AS sensor_b,
-       CASE WHEN var_pop(a.filled) = 0 OR var_pop(b.filled) = 0 THEN NULL ELSE corr(a.filled, b.filled) END AS correlation
+       CASE WHEN min(a.filled) = max(a.filled) OR min(b.filled) = max(b.filled) THEN NULL ELSE corr(a.filled, b.filled) END AS correlation
 FROM filled a JOIN filled b ON a.run_id = b.run_id AND a.sensor < b.sensor
 GROUP BY a.sensor, b.sensor"""
 

@@ -24,6 +24,7 @@ from wafertrace.operators.selection import encode_outcome, outcome_counts
 from wafertrace.plans import analytics as A
 from wafertrace.plans import etl as E
 from wafertrace.plans import reports as RP
+from wafertrace.session import cut_lineage
 from wafertrace.sources import exports as X
 from wafertrace.sources import tables as T
 from wafertrace.sources.runs import read_runs
@@ -283,7 +284,8 @@ def export_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def etl_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    runs = X.ingest(table(spark, tables_dir, EXPORT_LINES_TABLE))
+    # The parsed runs feed the profile, the projection and the row count: parse once.
+    runs = cut_lineage(X.ingest(table(spark, tables_dir, EXPORT_LINES_TABLE)))
     stored = run_etl(spark, runs, output_root(spark, tables_dir, "etl_exports"), source=EXPORT_SOURCE)
     return stored.fact
 

@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 # Header names of the time and outcome fields in the export files.
 TIME_FIELD = "Time"
 LABEL_FIELD = "Pass/Fail"
-# Cell texts that mean "no reading" in the export files.
-MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NaN", "nan", "null", "None")
 # Accepted time layout: yyyy-MM-dd HH:mm:ss, with a space or T between date and time.
 TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
 # Upper bound on distinct header layouts brought to the driver.
@@ -95,11 +93,13 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return c.where(F.col("status") == "bad").select("file_name", "line_no", "reason", F.col("text").alias("line"))
 
 
-def _cell(value: Column) -> Column:
-    """A sensor cell as double: missing tokens, stray text and NaN become null."""
-    v = F.trim(value)
-    num = F.when(~v.isin(*MISSING_TOKENS), v.try_cast("double"))
-    return F.nanvl(num, F.lit(None).cast("double"))
+def _cells(fields: Column) -> Column:
+    """All cells of a line as doubles, parsed in one array expression.
+
+    A cell that is empty, a missing-value token (NA, N/A, #N/A, null, None),
+    stray text or NaN becomes null; ``inf`` stays an infinite reading.
+    """
+    return F.transform(fields, lambda x: F.nanvl(F.trim(x).try_cast("double"), F.lit(None).cast("double")))
 
 
 def _label(value: Column) -> Column:
@@ -146,27 +146,36 @@ def ingest(lines: DataFrame, layouts: list[Layout] | None = None) -> DataFrame:
     layouts = layouts if layouts is not None else header_layouts(lines)
     sensors = canonical_columns(layouts)
     good = classified_lines(lines).where(F.col("status") == "good")
+    parsed = good.select("file_name", "line_no", "run_time", "header", "fields", _cells(F.col("fields")).alias("_cells"))
     if len(layouts) == 1:
         # One layout: field positions are the same on every line.
         pos = {canonical_name(f): i + 1 for i, f in enumerate(layouts[0].fields)}
 
-        def field(name: str) -> Column:
+        def cell(name: str) -> Column:
+            return F.element_at(F.col("_cells"), pos[name]) if name in pos else F.lit(None).cast("double")
+
+        def text(name: str) -> Column:
             return F.element_at(F.col("fields"), pos[name]) if name in pos else F.lit(None).cast("string")
     else:
         # Several layouts: look each name up in the line's own header.
         hdr = F.split(F.col("header"), ",", -1)
         raw_names = {canonical_name(f): f for lay in layouts for f in lay.fields}
 
-        def field(name: str) -> Column:
-            p = F.array_position(hdr, F.lit(raw_names[name])).cast("int")
-            return F.when(p > 0, F.element_at(F.col("fields"), F.greatest(p, F.lit(1))))
+        def at(name: str) -> Column:
+            return F.array_position(hdr, F.lit(raw_names[name])).cast("int")
+
+        def cell(name: str) -> Column:
+            return F.when(at(name) > 0, F.element_at(F.col("_cells"), F.greatest(at(name), F.lit(1))))
+
+        def text(name: str) -> Column:
+            return F.when(at(name) > 0, F.element_at(F.col("fields"), F.greatest(at(name), F.lit(1))))
 
-    return good.select(
+    return parsed.select(
         "file_name",
         "line_no",
         "run_time",
-        *[_cell(field(s)).alias(s) for s in sensors],
-        _label(field("pass_fail")).alias("pass_fail"),
+        *[cell(s).alias(s) for s in sensors],
+        _label(text("pass_fail")).alias("pass_fail"),
     )
 
 
