@@ -74,6 +74,18 @@ def chosen_sensors(selected: DataFrame) -> list[ChosenSensor]:
     return [ChosenSensor(int(r["rank"]), r["sensor_id"], r["source_column"]) for r in rows]
 
 
+def materialize_selection(selected: DataFrame) -> tuple[DataFrame, list[ChosenSensor]]:
+    """Run the selection once: its (at most ``n_sensors``) rows as a local table.
+
+    Later stages that list the chosen sensors (the sensor dimension, the
+    projection) then never re-run the profile of every sensor column.
+    """
+    rows = selected.orderBy("rank").collect()
+    local = selected.sparkSession.createDataFrame(rows, schema=selected.schema)
+    chosen = [ChosenSensor(int(r["rank"]), r["sensor_id"], r["source_column"]) for r in rows]
+    return local, chosen
+
+
 def project_readings(
     runs: DataFrame,
     chosen: Sequence[ChosenSensor],

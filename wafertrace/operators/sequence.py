@@ -116,12 +116,15 @@ def bucket_summary(bucketed: DataFrame, keys: Sequence[str], sensors: Sequence[s
     (a busy timestamp may span several buckets).
     """
     tu = F.col(TU)
-    per_bucket = bucketed.groupBy(BUCKET).agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.min(tu).alias("t_first"),
-        F.max(tu).alias("t_last"),
-        *[F.min(_valid_struct(s, keys)).alias(f"fv_{s}") for s in sensors],
-        *[F.max(_valid_struct(s, keys)).alias(f"lv_{s}") for s in sensors],
+    # One row per bucket; materialised once because every later step reads it.
+    per_bucket = cut_lineage(
+        bucketed.groupBy(BUCKET).agg(
+            F.count(F.lit(1)).alias("cnt"),
+            F.min(tu).alias("t_first"),
+            F.max(tu).alias("t_last"),
+            *[F.min(_valid_struct(s, keys)).alias(f"fv_{s}") for s in sensors],
+            *[F.max(_valid_struct(s, keys)).alias(f"lv_{s}") for s in sensors],
+        )
     )
     # Last valid row at each bucket's first time: rows at that time only.  The
     # broadcast side has one row per bucket, which the bucket cap bounds.
@@ -163,7 +166,7 @@ def bucket_summary(bucketed: DataFrame, keys: Sequence[str], sensors: Sequence[s
             F.col(f"btf_{s}"),
             F.col(f"btl_{s}"),
         ]
-    return summary.select(*cols)
+    return cut_lineage(summary.select(*cols))
 
 
 def _interpolated(s: str, keys: Sequence[str], lead_in: str) -> Column:
@@ -238,7 +241,9 @@ def fill_bucketed(
     needed = [BUCKET, "cnt", "offset", "t_first", "t_last"]
     for s in sensors:
         needed += [f"prev_{s}", f"next_{s}", f"g_{s}", f"btf_{s}", f"btl_{s}"]
-    joined = bucketed.withColumn("_ntu", -F.col(TU)).join(summary.select(*needed), BUCKET)
+    # The summary has one row per bucket (capped), so it is broadcast and the
+    # bucketed rows keep their partitioning: the windows below need no shuffle.
+    joined = bucketed.withColumn("_ntu", -F.col(TU)).join(F.broadcast(summary.select(*needed)), BUCKET)
     out = []
     for s in sensors:
         if method == "interpolate":
@@ -258,12 +263,18 @@ def with_position(bucketed: DataFrame, order_cols: Sequence[str], name: str = "p
     """Add the 0-based place of each row in the global order of ``order_cols``."""
     rn = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*[F.col(c) for c in order_cols]))
     return (
-        bucketed.join(bucket_offsets(bucketed).select(BUCKET, "offset"), BUCKET)
+        bucketed.join(F.broadcast(bucket_offsets(bucketed).select(BUCKET, "offset")), BUCKET)
         .withColumn(name, (F.col("offset") + rn - 1).cast("long"))
         .drop("offset")
     )
 
 
+def single_bucket(bucketed: DataFrame) -> bool:
+    """Whether all rows lie in one bucket (a scan of the bucket column only)."""
+    first_two = bucketed.select(BUCKET).distinct().limit(2).collect()
+    return len(first_two) <= 1
+
+
 def _row_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(BUCKET).orderBy(F.col(TU), *[F.col(k) for k in keys])
 
@@ -297,9 +308,10 @@ def rolling_features(
         return cols
 
     inner = filled.select("*", (F.row_number().over(w) - 1).alias("_i"), *features(filled))
-    inner = cut_lineage(inner)
-    if look_back <= 0:
+    if look_back <= 0 or single_bucket(filled):
+        # No bucket edges to cross: the in-bucket windows are already complete.
         return inner.drop("_i")
+    inner = cut_lineage(inner)
 
     base_cols = [BUCKET, TU, *keys, *sensors]
     heads = inner.where(F.col("_i") < look_back).select(*base_cols, "_i", F.lit(False).alias("_ghost"))

@@ -31,8 +31,8 @@ from wafertrace.operators.selection import (
     DEFAULT_MAX_MISSING,
     DEFAULT_SENSOR_COUNT,
     ChosenSensor,
-    chosen_sensors,
     dim_sensor,
+    materialize_selection,
     project_readings,
     select_sensors,
 )
@@ -77,7 +77,7 @@ def choose_sensors(runs: DataFrame, params: JobParams = JobParams(), source: Run
     """Selection table and the chosen sensors (collected: at most ``n_sensors`` rows)."""
     stats = sensor_stats(runs, source.sensor_list(runs), key=source.key, dedupe=source.dedupe)
     selected = select_sensors(runs, params.n_sensors, params.max_missing, stats=stats)
-    return selected, chosen_sensors(selected)
+    return materialize_selection(selected)
 
 
 def readings_of(runs: DataFrame, chosen: Sequence[ChosenSensor], source: RunSource = FAB_RUNS) -> DataFrame:
