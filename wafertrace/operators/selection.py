@@ -56,9 +56,16 @@ def select_sensors(
         & (var < F.lit(float("inf")))
         & (var > 0)
     )
-    top = qualifying.orderBy(F.desc("variance"), F.asc("position")).limit(n_sensors)
+    # Variances are compared at 12 significant digits: a sum's last bits depend on
+    # the order partial results are merged in, and identical columns must tie so
+    # that the sensor number decides.
+    exponent = F.floor(F.log10(var))
+    mantissa = F.round(var / F.pow(F.lit(10.0), exponent), 11)
+    keyed = qualifying.withColumn("_ve", exponent).withColumn("_vm", mantissa)
+    order = [F.desc("_ve"), F.desc("_vm"), F.asc("position")]
+    top = keyed.orderBy(*order).limit(n_sensors)
     # A window over at most n_sensors rows: numbering the already-limited top list.
-    rank = F.row_number().over(Window.orderBy(F.desc("variance"), F.asc("position")))
+    rank = F.row_number().over(Window.orderBy(*order))
     return top.select(
         rank.cast("int").alias("rank"),
         F.format_string("sensor_%02d", rank).alias("sensor_id"),
