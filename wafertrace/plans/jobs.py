@@ -456,11 +456,15 @@ def stream_relabel_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     orphans_root = output_root(spark, tables_dir, "stream_relabels") + "/orphans"
     known = store.base_runs().select("run_id")
 
+    ckpt = stream_checkpoint(spark, _stream_name(tables_dir, "stream_relabel_upsert"))
+    # Batch ids restart with a new checkpoint, so batch folders are named by both.
+    tag = hashlib.sha1(ckpt.encode()).hexdigest()[:10]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.append_relabels(batch, str(batch_id))
-        batch.join(known, "run_id", "left_anti").write.mode("overwrite").parquet(f"{orphans_root}/batch={batch_id}")
+        store.append_relabels(batch, f"{tag}-{batch_id}")
+        orphans = batch.join(known, "run_id", "left_anti")
+        orphans.write.mode("overwrite").parquet(f"{orphans_root}/batch={tag}-{batch_id}")
 
-    ckpt = stream_checkpoint(spark, _stream_name(tables_dir, "stream_relabel_upsert"))
     run_until_caught_up(stream, sink, ckpt, "append")
     return store.current().select("run_id", "pass_fail", "relabeled_at", "relabel_count")
 

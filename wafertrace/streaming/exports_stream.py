@@ -3,7 +3,7 @@
 Export files arrive as Parquet files of text lines (file_name, line_no, line); a
 file arrives whole.  Each micro-batch parses its lines with
 :mod:`wafertrace.sources.exports` and writes three tables under the store root,
-each in a folder named after the batch id:
+each in a folder named after the batch id and the stream's checkpoint:
 
 * ``exported_runs``: the good lines as runs;
 * ``quarantine``: the bad lines with their reason;
@@ -16,6 +16,8 @@ batch replayed after a stop rewrites its own folders, so it never adds twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,18 +47,23 @@ class ExportStore:
         p = self.path(name)
         return self.spark.read.parquet(p) if path_exists(self.spark, p) else None
 
-    def loaded_files(self, before_batch: int) -> DataFrame | None:
+    def loaded_files(self, except_batch: str) -> DataFrame | None:
+        """Files recorded by any batch other than ``except_batch`` (a replay of itself)."""
         ledger = self.read("ledger")
         if ledger is None:
             return None
-        return ledger.where(F.col("batch") < before_batch).select("file_name").distinct()
+        return ledger.where(F.col("batch").cast("string") != F.lit(except_batch)).select("file_name").distinct()
+
+    def write_batch(self, name: str, df: DataFrame, batch: str) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch={batch}")
 
-    def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch={batch_id}")
+    def load_batch(self, lines: DataFrame, batch: str) -> None:
+        """Parse one batch of arrived lines and store runs, quarantine and ledger.
 
-    def load_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Parse one batch of arrived lines and store runs, quarantine and ledger."""
-        done = self.loaded_files(batch_id)
+        ``batch`` names the batch's folders; it is the same when the batch is
+        replayed after a stop, so a replay replaces its own output.
+        """
+        done = self.loaded_files(batch)
         new = lines if done is None else lines.join(done, "file_name", "left_anti")
         # The batch is read four times; keep it cached for the batch's duration.
         new = new.persist()
@@ -64,9 +71,9 @@ class ExportStore:
             layouts = X.header_layouts(new)
             if not layouts:
                 return
-            self.write_batch("exported_runs", X.ingest(new, layouts), batch_id)
-            self.write_batch("quarantine", X.bad_lines(new), batch_id)
-            self.write_batch("ledger", X.line_counts(new), batch_id)
+            self.write_batch("exported_runs", X.ingest(new, layouts), batch)
+            self.write_batch("quarantine", X.bad_lines(new), batch)
+            self.write_batch("ledger", X.line_counts(new), batch)
         finally:
             new.unpersist()
 
@@ -88,5 +95,7 @@ def load_arrived_exports(
     """Load every export file that has arrived in ``folder`` and return the ledger."""
     store = ExportStore(spark, store_root)
     stream = file_stream(spark, folder, LINES_SCHEMA, file_glob, files_per_batch)
-    run_until_caught_up(stream, lambda df, bid: store.load_batch(df, bid), checkpoint, "append")
+    # Batch ids restart with a new checkpoint, so folders are named by both.
+    tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
+    run_until_caught_up(stream, lambda df, bid: store.load_batch(df, f"{tag}-{bid}"), checkpoint, "append")
     return store.ledger()
