@@ -70,3 +70,31 @@ def test_job_matches_sql(spark, sf001, name, job, sql, key):
     actual = spark_rows(job(spark, sf001))
     expected = run_sql(sf001, sql)
     assert_same_rows(actual, expected, key, rel=1e-9, abs_=1e-9)
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    import os
+
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+# Jobs whose rules hinge on repeated rows, repeated keys and missing values.
+ODD_NAMES = {
+    "sensor_variance", "select_sensors", "duplicate_timestamps", "null_counts", "outlier_counts",
+    "freshness_gaps", "hot_timestamps", "repeated_run_deliveries", "fill_missing_readings", "etl_run",
+    "monthly_failure_rate", "production_sessions", "relabel_upsert", "relabel_conflicts", "export_bad_lines",
+}
+ODD_CASES = [c for c in CASES if c[0] in ODD_NAMES]
+
+
+@pytest.mark.parametrize("name,job,sql,key", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_job_matches_sql_on_odd_tables(spark, odd_dir, name, job, sql, key):
+    actual = spark_rows(job(spark, odd_dir))
+    expected = run_sql(odd_dir, sql)
+    assert_same_rows(actual, expected, key, rel=1e-9, abs_=1e-9)
