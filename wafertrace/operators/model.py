@@ -60,7 +60,11 @@ def train_failure_model(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=200),
+            # Each optimiser iteration is one distributed pass; standardised
+            # features converge well within 50.
+            LogisticRegression(
+                featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=50, tol=1e-6
+            ),
         ]
     )
     return FailureModel(pipeline.fit(train), features)
