@@ -250,3 +250,22 @@ def test_fill_of_empty_input(spark):
     out = S.fill_bucketed(b, S.bucket_summary(b, ["run_id"], ["x"]), ["run_id"], ["x"], "all")
     assert out.count() == 0
     assert out.where(F.col("x").isNotNull()).count() == 0
+
+
+def test_csv_files_read_with_spark_reader(spark, scratch_dir):
+    import os
+
+    path = os.path.join(scratch_dir, "export.csv")
+    with open(path, "w") as fh:
+        fh.write("Time,0,1,Pass/Fail\n")
+        fh.write("2024-01-01 00:00:00,1.5,NA,-1\n")
+        fh.write("2024-01-01 01:00:00,,2,1\n")
+        fh.write("2024-01-01 02:00:00,NaN,3,\n")
+        fh.write("2024-01-01 03:00:00,4\n")
+        fh.write("31/01/2024 10:00,5,6,1\n")
+    runs, bad = X.read_runs_csv(spark, path)
+    rows = runs.orderBy("run_time").collect()
+    assert [r["s0"] for r in rows] == [1.5, None, None]
+    assert [r["s1"] for r in rows] == [None, 2.0, 3.0]
+    assert [r["pass_fail"] for r in rows] == [-1, 1, None]
+    assert sorted(r["reason"] for r in bad.collect()) == ["bad_time", "field_count"]

@@ -125,14 +125,21 @@ class QualityFrames:
 
 
 def quality_frames(prep: PreparedRuns, params: JobParams = JobParams()) -> QualityFrames:
-    readings = prep.readings
-    key = prep.key
+    return quality_of_readings(prep.readings, prep.chosen, prep.key, params)
+
+
+def quality_of_readings(
+    readings: DataFrame, chosen: Sequence[ChosenSensor], key: Sequence[str], params: JobParams = JobParams()
+) -> QualityFrames:
+    """The quality checks on unfilled readings; no time order is needed for them."""
+    key = tuple(key)
+    sensors = [c.sensor_id for c in chosen]
     dup_key = key[0] if len(key) == 1 else "_k"
     dup_input = readings if len(key) == 1 else readings.withColumn("_k", F.struct(*key))
     duplicates = Q.duplicate_timestamps(dup_input, key=dup_key, time_col="timestamp")
-    nulls = Q.null_counts(readings, prep.chosen)
-    bounds = Q.iqr_bounds(readings, prep.sensors, list(key), params.fence_factor)
-    outliers = Q.outlier_counts(readings, prep.sensors, bounds)
+    nulls = Q.null_counts(readings, chosen)
+    bounds = Q.iqr_bounds(readings, sensors, list(key), params.fence_factor)
+    outliers = Q.outlier_counts(readings, sensors, bounds)
     gaps = Q.freshness_gaps(readings, "timestamp", params.gap_threshold_us)
     log = Q.quality_log(duplicates, nulls, outliers, gaps)
     return QualityFrames(duplicates, nulls, bounds, outliers, gaps, log)

@@ -171,7 +171,9 @@ def freshness_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.quality_frames(_prepared(spark, tables_dir)).log
+    runs = runs_of(spark, tables_dir)
+    _, chosen = E.choose_sensors(runs)
+    return E.quality_of_readings(E.readings_of(runs, chosen), chosen, ("run_id",)).log
 
 
 def quality_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,6 +179,29 @@ def ingest(lines: DataFrame, layouts: list[Layout] | None = None) -> DataFrame:
     )
 
 
+def lines_from_files(spark, path: str) -> DataFrame:
+    """CSV export files on storage as (file_name, line_no, line) rows.
+
+    Each file is read whole (one export file is one task) and split into its
+    numbered lines; the files themselves are spread across tasks.
+    """
+    whole = spark.read.text(path, wholetext=True)
+    return whole.select(
+        F.input_file_name().alias("file_name"),
+        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line"),
+    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_runs_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read CSV export files with the same rules as the lines table.
+
+    Returns (runs, bad): the runs as :func:`ingest` gives them and the
+    quarantined lines as :func:`bad_lines` gives them.
+    """
+    lines = lines_from_files(spark, path)
+    return ingest(lines), bad_lines(lines)
+
+
 def line_counts(lines: DataFrame) -> DataFrame:
     """Per file: good lines (rows_loaded) and quarantined lines (rows_quarantined)."""
     c = classified_lines(lines)
