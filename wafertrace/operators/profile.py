@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wafertrace.functions.columns import is_infinite, is_missing, passed_flag, pearson
-from wafertrace.sources.runs import LABEL, RUN_ID, sensor_columns, sensor_position
+from wafertrace.sources.runs import LABEL, RUN_ID, distinct_runs, sensor_columns, sensor_position
 
 # Percentiles reported by the one-pass percentile summary.
 PROFILE_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -41,17 +41,13 @@ def distinct_long_form(
 ) -> DataFrame:
     """Long form with each (run, sensor) reading once.
 
-    Copies of a run are equal in every column, so de-duplicating (key, sensor)
-    pairs equals de-duplicating runs.  Doing it on the narrow long rows lets the
-    aggregation stay code-generated (a 590-column aggregation buffer does not),
-    and its map-side partial step collapses the copies of a heavily repeated
-    run before they are shuffled.
+    Runs are de-duplicated while still wide (one shuffle of each wide row by run
+    key, with copies of a heavily repeated run merged map-side), and only then
+    exploded: exploding first would shuffle one row per (run, sensor).
     """
     cols = list(dict.fromkeys([*key, *keep]))
-    long = long_form(runs, sensors, keep=cols)
-    if dedupe:
-        long = long.dropDuplicates([*key, "_idx"])
-    return long
+    base = distinct_runs(runs, [*keep, *sensors], key=key) if dedupe else runs
+    return long_form(base, sensors, keep=cols)
 
 
 def sensor_stats(

@@ -12,6 +12,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RUN_ID = "run_id"
 RUN_TIME = "run_time"
@@ -46,4 +47,11 @@ def distinct_runs(df: DataFrame, columns: Sequence[str] | None = None, key: Sequ
     delivered many times is collapsed before it is shuffled.
     """
     cols = list(df.columns) if columns is None else list(dict.fromkeys([*key, *columns]))
-    return df.select(*cols).dropDuplicates(list(key))
+    others = [c for c in cols if c not in set(key)]
+    if not others:
+        return df.select(*cols).dropDuplicates(list(key))
+    # Copies of a run are equal in every column, so any one copy will do.  One
+    # struct per run keeps the aggregation buffer a single field however many
+    # columns are kept, and each wide row crosses the network once.
+    packed = df.groupBy(*key).agg(F.any_value(F.struct(*[F.col(c) for c in others])).alias("_run"))
+    return packed.select(*key, *[F.col("_run")[c].alias(c) for c in others]).select(*cols)
