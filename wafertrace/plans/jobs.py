@@ -173,7 +173,9 @@ def freshness_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = runs_of(spark, tables_dir)
     _, chosen = E.choose_sensors(runs)
-    return E.quality_of_readings(E.readings_of(runs, chosen), chosen, ("run_id",)).log
+    # Five checks read the readings: materialise the narrow table once.
+    readings = cut_lineage(E.readings_of(runs, chosen))
+    return E.quality_of_readings(readings, chosen, ("run_id",)).log
 
 
 def quality_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ NON_SENSOR = (RUN_ID, RUN_TIME, LABEL)
 
 _NUMBERED = re.compile(r"^s?(\d+)$")
 
+# Up to this many kept columns, runs are de-duplicated by a plain aggregation.
+NARROW_COLUMNS = 32
+# Largest set of repeated run ids that is broadcast (8 bytes each: 16 MB).
+BROADCAST_KEY_LIMIT = 2_000_000
+
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """Lazy scan of a Parquet runs table; pruning and pushdown are left to Catalyst."""
@@ -46,12 +51,25 @@ def distinct_runs(df: DataFrame, columns: Sequence[str] | None = None, key: Sequ
     only the needed columns.  The aggregation runs map-side first, so a run
     delivered many times is collapsed before it is shuffled.
     """
-    cols = list(df.columns) if columns is None else list(dict.fromkeys([*key, *columns]))
-    others = [c for c in cols if c not in set(key)]
-    if not others:
-        return df.select(*cols).dropDuplicates(list(key))
-    # Copies of a run are equal in every column, so any one copy will do.  One
-    # struct per run keeps the aggregation buffer a single field however many
-    # columns are kept, and each wide row crosses the network once.
-    packed = df.groupBy(*key).agg(F.any_value(F.struct(*[F.col(c) for c in others])).alias("_run"))
-    return packed.select(*key, *[F.col("_run")[c].alias(c) for c in others]).select(*cols)
+    cols = list(dict.fromkeys([*key, *columns])) if columns is not None else list(df.columns)
+    keys = list(key)
+    narrow = len(cols) - len(keys) <= NARROW_COLUMNS
+    if narrow:
+        return df.select(*cols).dropDuplicates(keys)
+    # Wide rows: find the repeated run ids first (a shuffle of ids only).  When
+    # that set is small enough to broadcast, runs delivered once stay where they
+    # are and only the repeated rows are collapsed; otherwise every row is
+    # de-duplicated by a shuffle on the run id.  Either way the aggregation is
+    # partial on the map side, so a run delivered very many times is merged
+    # before it moves.
+    repeated_ids = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(*keys)
+    n_repeated = repeated_ids.count()
+    rows = df.select(*cols)
+    if n_repeated == 0:
+        return rows
+    if n_repeated <= BROADCAST_KEY_LIMIT:
+        ids = F.broadcast(repeated_ids)
+        once = rows.join(ids, keys, "left_anti")
+        collapsed = rows.join(ids, keys, "left_semi").dropDuplicates(keys)
+        return once.unionByName(collapsed)
+    return rows.dropDuplicates(keys)
