@@ -41,7 +41,8 @@ from wafertrace.sources.runs import LABEL, RUN_ID, RUN_TIME, sensor_columns
 
 @dataclass(frozen=True)
 class JobParams:
-    """The job's parameters; the defaults are the reference workload's settings."""
+    """The job's parameters: by default 12 sensors, missing share below 2%, gaps over
+    6 hours, 3×IQR fences, features on the top 4 sensors over 10 runs."""
 
     n_sensors: int = DEFAULT_SENSOR_COUNT
     max_missing: float = DEFAULT_MAX_MISSING
