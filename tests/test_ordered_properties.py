@@ -106,6 +106,20 @@ def test_fills_match_rules_for_any_bucket_count(spark, seed):
         assert all(pos[ids[i]] == k for k, i in enumerate(ranked))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_fills_with_composite_text_key(spark, seed):
+    times, ids, values = _case(100 + seed)
+    keys = [(f"file_{i % 3}.csv", i // 3) for i in ids]
+    rows = [(keys[i][0], keys[i][1], T0 + dt.timedelta(seconds=times[i]), values[i]) for i in range(len(ids))]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, timestamp timestamp_ntz, x double")
+    expected = brute_force(times, keys, values)[3]
+    for buckets in (1, 4):
+        b = S.time_buckets(df, "timestamp", ["file_name", "line_no"], num_buckets=buckets)
+        summary = S.bucket_summary(b, ["file_name", "line_no"], ["x"])
+        got = {(r["file_name"], r["line_no"]): r["x"] for r in S.fill_bucketed(b, summary, ["file_name", "line_no"], ["x"], "all").collect()}
+        assert all(_close(got[k], w) for k, w in zip(keys, expected)), (buckets, got)
+
+
 def test_hot_timestamp_is_split_across_buckets(spark):
     # A third of the rows share one time: range buckets must still split them.
     rows = [(i, T0 if i % 3 == 0 else T0 + dt.timedelta(seconds=i), float(i)) for i in range(300)]
