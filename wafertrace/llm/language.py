@@ -127,12 +127,14 @@ def labelled_windows(docs: DataFrame, text: str, language: str) -> tuple[list[by
     rows = docs.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(language).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("h")
     )
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    share = F.least(F.lit(1.0), F.lit(float(SAMPLED_WINDOWS)) / F.col("n"))
+    # One count for each language that the network will tell apart.
+    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not counts:
+        return [], []
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r.lang, min(1.0, SAMPLED_WINDOWS / r.n))))[F.col("lang")]
     start = 1 + F.pmod(F.shiftright("h", 20), F.greatest(F.length("text") - WINDOW // 2, F.lit(1)))
     chosen = (
-        rows.join(counts, "lang")
-        .where(F.pmod("h", F.lit(1_000_003)) < share * 1_000_003)
+        rows.where(F.pmod("h", F.lit(1_000_003)) < share * 1_000_003)
         .select("lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("window"), "h")
         .orderBy("lang", "h", "window")
         .collect()
