@@ -26,6 +26,8 @@ FILTERS = 16
 SAMPLED_WINDOWS = 2_000
 EPOCHS = 8
 BATCH = 64
+#: A text whose best language is less likely than this is in none of them.
+MIN_SCORE = 0.3
 #: What a text without letters is called.
 UNKNOWN = "und"
 
@@ -171,6 +173,18 @@ def predict(docs: DataFrame, net: ByteNetwork, text: str = "text") -> DataFrame:
     return rows.mapInArrow(apply, schema)
 
 
+def in_known_language(docs: DataFrame, text: str = "text", language: str = "lang", least: float = MIN_SCORE) -> DataFrame:
+    """``docs`` without the texts that have no letters or look like none of the labelled languages.
+
+    The network learns from the documents' own labels; without any label, all documents stay.
+    """
+    net = train(*labelled_windows(docs, text, language))
+    if not net.languages:
+        return docs
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text).alias("text"))
+    return predict(rows, net).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+
+
 def text_probabilities(net: ByteNetwork, value: bytes) -> np.ndarray:
     """Probability of each language for one text, averaged over all its windows by length."""
     count = -(-len(value) // WINDOW)

@@ -194,3 +194,20 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.join(nodes, "node", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
+
+
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each class: that with the least id, once if its row is repeated.
+
+    Documents without words have no near duplicates and all stay.
+    """
+    node = free_name(docs, "_node")
+    _, nodes = similarity_classes(docs, doc_id, text)
+    kept = nodes.where(F.col("first_id").eqNullSafe(F.col("class_id"))).groupBy("class_node")
+    kept = kept.agg(F.min(F.struct("node", "class_id")).alias("kept")).select(
+        F.col("kept.node").alias(node), F.struct("kept.class_id").alias(node + "id")
+    )
+    worded = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    found = with_signature(docs.where(worded), text, node, None).join(kept, node)
+    found = found.where(F.col(doc_id).eqNullSafe(F.col(node + "id.class_id"))).dropDuplicates([node])
+    return found.select(*docs.columns).unionByName(docs.where(~worded))

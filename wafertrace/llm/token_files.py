@@ -60,7 +60,7 @@ def word_ids(tokenizer_file: str) -> WordIds:
     return WordIds(tokenizer_file)
 
 
-def write_blocks(
+def id_blocks(
     docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text", end: int = END_OF_TEXT
 ) -> DataFrame:
     """Blocks of ids in document order: (part, block, first_id, n_ids, doc_ids, n_tokens, ids).
@@ -116,7 +116,7 @@ def write_blocks(
     ordered = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     schema = f"part int, block int, first_id long, n_ids long, doc_ids array<{kind}>, n_tokens array<long>, ids binary"
-    return stored(ordered.mapInArrow(blocks, schema))
+    return ordered.mapInArrow(blocks, schema)
 
 
 def read_blocks(blocks: DataFrame) -> DataFrame:
@@ -163,4 +163,4 @@ def decoded(batches: Iterator[pa.RecordBatch], digest: bool) -> Iterator[pa.Reco
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as id blocks, read them back, and list each document's place and checksum."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return read_checksums(write_blocks(read_table(spark, tables_dir, "documents"), tokenizer))
+    return read_checksums(stored(id_blocks(read_table(spark, tables_dir, "documents"), tokenizer)))
