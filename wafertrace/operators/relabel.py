@@ -59,12 +59,6 @@ def apply_verdicts(runs: DataFrame, verdicts: DataFrame, label_col: str = "pass_
     )
 
 
-def relabel_upsert(runs: DataFrame, relabels: DataFrame) -> DataFrame:
-    """One row per distinct run: run_id, pass_fail after relabels, relabeled_at, relabel_count."""
-    base = runs.select("run_id", "pass_fail").dropDuplicates(["run_id"])
-    return apply_verdicts(base, latest_verdicts(relabels)).select("run_id", "pass_fail", "relabeled_at", "relabel_count")
-
-
 def orphan_relabels(relabels: DataFrame, runs: DataFrame) -> DataFrame:
     """Relabel rows whose run is not in the runs table."""
     known = runs.select("run_id").distinct()

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wafertrace.functions.columns import passed_flag
+from wafertrace.functions.columns import month_text, passed_flag, rounded_pct
 from wafertrace.operators import profile as P
 from wafertrace.operators import quality as Q
 from wafertrace.operators import relabel as R
@@ -24,10 +24,14 @@ from wafertrace.operators.selection import encode_outcome, outcome_counts
 from wafertrace.plans import analytics as A
 from wafertrace.plans import etl as E
 from wafertrace.plans import reports as RP
-from wafertrace.session import cut_lineage
+from wafertrace.session import cut_lineage, stored
 from wafertrace.sources import exports as X
 from wafertrace.sources import tables as T
+from wafertrace.sources.run_store import RunStore
 from wafertrace.sources.runs import read_runs
+from wafertrace.sources.versions import read_table, replace_table
+from wafertrace.streaming import runs_stream as ST
+from wafertrace.streaming.exports_stream import load_arrived_exports
 
 RUNS_TABLE = "fab_runs"
 EXPORT_LINES_TABLE = "run_export_lines"
@@ -253,13 +257,13 @@ def run_etl(spark: SparkSession, runs: DataFrame, root: str, source: E.RunSource
 
 
 def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = run_etl(spark, runs_of(spark, tables_dir), output_root(spark, tables_dir, "etl"))
-    return stored.fact
+    tables = run_etl(spark, runs_of(spark, tables_dir), output_root(spark, tables_dir, "etl"))
+    return tables.fact
 
 
 def stored_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = run_etl(spark, runs_of(spark, tables_dir), output_root(spark, tables_dir, "etl"))
-    return T.stored_table_counts(stored)
+    tables = run_etl(spark, runs_of(spark, tables_dir), output_root(spark, tables_dir, "etl"))
+    return T.stored_table_counts(tables)
 
 
 def time_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,9 +278,9 @@ def sql_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chart_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = run_etl(spark, runs_of(spark, tables_dir), output_root(spark, tables_dir, "etl"))
-    sensors = [r["sensor_id"] for r in stored.dim.select("sensor_id").orderBy("sensor_id").collect()]
-    return RP.chart_data_report(stored.fact, stored.log, sensors)
+    tables = run_etl(spark, runs_of(spark, tables_dir), output_root(spark, tables_dir, "etl"))
+    sensors = [r["sensor_id"] for r in tables.dim.select("sensor_id").orderBy("sensor_id").collect()]
+    return RP.chart_data_report(tables.fact, tables.log, sensors)
 
 
 def csv_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,10 +292,11 @@ def export_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def etl_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch job over the good export lines; the bad ones go to a quarantine table beside the others."""
+    lines, root = table(spark, tables_dir, EXPORT_LINES_TABLE), output_root(spark, tables_dir, "etl_exports")
+    replace_table(X.bad_lines(lines), f"{root}/quarantine")
     # The parsed runs feed the profile, the projection and the row count: parse once.
-    runs = cut_lineage(X.ingest(table(spark, tables_dir, EXPORT_LINES_TABLE)))
-    stored = run_etl(spark, runs, output_root(spark, tables_dir, "etl_exports"), source=EXPORT_SOURCE)
-    return stored.fact
+    return run_etl(spark, stored(X.ingest(lines)), f"{root}/tables", source=EXPORT_SOURCE).fact
 
 
 # ---------------------------------------------------------------- reports
@@ -330,10 +335,6 @@ def failure_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.failure_timeline(distinct_outcomes(spark, tables_dir))
 
 
-def quality_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality_by_category(spark, tables_dir)
-
-
 def sensor_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     f, sensors = fact(spark, tables_dir)
     return A.sensor_correlation_matrix(f, sensors)
@@ -368,119 +369,78 @@ def relabel_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def relabeled_monthly_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly failure rate after relabels, with the runs that were relabelled and that changed sides."""
     runs = runs_of(spark, tables_dir).select("run_id", "run_time", "pass_fail").dropDuplicates(["run_id"])
-    upserted = R.apply_verdicts(runs, R.latest_verdicts(table(spark, tables_dir, RELABELS_TABLE)))
-    base = upserted.join(runs.select("run_id", F.col("pass_fail").alias("_before")), "run_id").select(
-        F.col("run_time").alias("timestamp"),
-        passed_flag("pass_fail").alias("passed"),
-        F.col("relabeled_at").isNotNull().alias("_relabeled"),
-        (passed_flag("pass_fail") != passed_flag("_before")).alias("_changed"),
-    )
-    monthly = RP.monthly_failure_rate(base)
-    extra = base.groupBy(F.date_format("timestamp", "yyyy-MM").alias("month")).agg(
-        F.count_if("_relabeled").cast("long").alias("relabeled_runs"),
-        F.count_if("_changed").cast("long").alias("changed_runs"),
+    runs = runs.withColumn("before", F.col("pass_fail"))
+    now = R.apply_verdicts(runs, R.latest_verdicts(table(spark, tables_dir, RELABELS_TABLE)))
+    failed = passed_flag("pass_fail") == 0
+    monthly = now.groupBy(month_text("run_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("total_runs"),
+        F.count_if(failed).alias("real_failures"),
+        F.count_if(F.col("relabeled_at").isNotNull()).alias("relabeled_runs"),
+        F.count_if(passed_flag("pass_fail") != passed_flag("before")).alias("changed_runs"),
     )
-    return monthly.join(extra, "month").orderBy("month")
+    rate = rounded_pct("real_failures", "total_runs").alias("failure_rate_pct")
+    return monthly.select("month", "total_runs", "real_failures", rate, "relabeled_runs", "changed_runs").orderBy("month")
 
 
-def relabel_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the runs once, append the relabels as a batch, read the merged runs."""
-    from wafertrace.sources.run_store import RunStore, path_exists
+RELABEL_RESULT = ("run_id", "pass_fail", "relabeled_at", "relabel_count")
+
 
+def relabel_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log the relabels as one batch and store the runs with their latest verdicts."""
     store = RunStore(spark, output_root(spark, tables_dir, "relabels"))
-    if not path_exists(spark, store.runs_path):
-        store.write_runs(runs_of(spark, tables_dir))
-    relabels_path = os.path.join(tables_dir, f"{RELABELS_TABLE}.parquet")
-    batch = hashlib.sha1(os.path.abspath(relabels_path).encode()).hexdigest()[:12]
-    store.append_relabels(spark.read.parquet(relabels_path), batch)
-    return store.current().select("run_id", "pass_fail", "relabeled_at", "relabel_count")
+    store.append_relabels(table(spark, tables_dir, RELABELS_TABLE), "all")
+    return store.update(runs_of(spark, tables_dir)).select(*RELABEL_RESULT)
 
 
 # ---------------------------------------------------------------- streams
 
-def _stream_name(tables_dir: str, job: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
-    return f"{job}-{tag}"
-
-
-def _runs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wafertrace.streaming.runs_stream import file_stream
-
-    schema = runs_of(spark, tables_dir).schema
-    return file_stream(spark, tables_dir, schema, f"{RUNS_TABLE}.parquet")
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    path = os.path.join(tables_dir, f"{name}.parquet")
+    return ST.table_stream(spark, path, spark.read.parquet(path).schema)
 
 
 def _complete_stream(spark: SparkSession, tables_dir: str, job: str, stream: DataFrame) -> DataFrame:
-    from wafertrace.streaming.runs_stream import replace_with, run_until_caught_up, stream_checkpoint
-
-    out = output_root(spark, tables_dir, job) + "/result"
-    run_until_caught_up(stream, replace_with(out), stream_checkpoint(spark, _stream_name(tables_dir, job)), "complete")
-    return spark.read.parquet(out)
+    """Bring a stream's stored result up to date; its checkpoint lies beside the result."""
+    root = output_root(spark, tables_dir, job)
+    ST.run_until_caught_up(stream, ST.replace_with(f"{root}/result"), f"{root}/checkpoint", "complete")
+    return read_table(spark, f"{root}/result")
 
 
 def stream_monthly_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wafertrace.streaming.runs_stream import monthly_counts, monthly_rate
-
-    stored = _complete_stream(spark, tables_dir, "stream_monthly_failure_rate", monthly_counts(_runs_stream(spark, tables_dir)))
-    return monthly_rate(stored)
+    counts = ST.monthly_counts(_stream(spark, tables_dir, RUNS_TABLE))
+    return ST.monthly_rate(_complete_stream(spark, tables_dir, "stream_monthly_failure_rate", counts))
 
 
 def stream_hourly_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wafertrace.streaming.runs_stream import hourly_counts
-
-    stored = _complete_stream(spark, tables_dir, "stream_hourly_run_counts", hourly_counts(_runs_stream(spark, tables_dir)))
-    return stored.orderBy("window_start")
+    counts = ST.hourly_counts(_stream(spark, tables_dir, RUNS_TABLE))
+    return _complete_stream(spark, tables_dir, "stream_hourly_run_counts", counts).orderBy("window_start")
 
 
 def stream_sensor_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wafertrace.streaming.runs_stream import missing_counts
-
-    stream = _runs_stream(spark, tables_dir)
-    sensors = E.FAB_RUNS.sensor_list(runs_of(spark, tables_dir))
-    return _complete_stream(spark, tables_dir, "stream_sensor_missing_counts", missing_counts(stream, sensors))
+    counts = ST.missing_counts(_stream(spark, tables_dir, RUNS_TABLE), E.FAB_RUNS.sensor_list(runs_of(spark, tables_dir)))
+    return _complete_stream(spark, tables_dir, "stream_sensor_missing_counts", counts)
 
 
 def stream_freshness_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wafertrace.streaming.runs_stream import gaps_from_slots, slot_bounds
-
-    slots = _complete_stream(spark, tables_dir, "stream_freshness_gaps", slot_bounds(_runs_stream(spark, tables_dir)))
-    return gaps_from_slots(slots)
+    slots = ST.slot_bounds(_stream(spark, tables_dir, RUNS_TABLE))
+    return ST.gaps_from_slots(_complete_stream(spark, tables_dir, "stream_freshness_gaps", slots))
 
 
 def stream_relabel_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relabels stream into the run store's log; the merged runs are read back."""
-    from wafertrace.sources.run_store import RELABEL_SCHEMA, RunStore, path_exists
-    from wafertrace.streaming.runs_stream import file_stream, relabel_updates, run_until_caught_up, stream_checkpoint
-
-    store = RunStore(spark, output_root(spark, tables_dir, "stream_relabels"))
-    if not path_exists(spark, store.runs_path):
-        store.write_runs(runs_of(spark, tables_dir))
-    stream = relabel_updates(file_stream(spark, tables_dir, RELABEL_SCHEMA, f"{RELABELS_TABLE}.parquet"))
-    orphans_root = output_root(spark, tables_dir, "stream_relabels") + "/orphans"
-    known = store.base_runs().select("run_id")
-
-    ckpt = stream_checkpoint(spark, _stream_name(tables_dir, "stream_relabel_upsert"))
-    # Batch ids restart with a new checkpoint, so batch folders are named by both.
-    tag = hashlib.sha1(ckpt.encode()).hexdigest()[:10]
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        store.append_relabels(batch, f"{tag}-{batch_id}")
-        orphans = batch.join(known, "run_id", "left_anti")
-        orphans.write.mode("overwrite").parquet(f"{orphans_root}/batch={tag}-{batch_id}")
-
-    run_until_caught_up(stream, sink, ckpt, "append")
-    return store.current().select("run_id", "pass_fail", "relabeled_at", "relabel_count")
+    """Relabels stream into the run store's log; then the runs are stored with their latest verdicts."""
+    root = output_root(spark, tables_dir, "stream_relabels")
+    store = RunStore(spark, root)
+    stream = ST.relabel_updates(_stream(spark, tables_dir, RELABELS_TABLE))
+    ST.run_until_caught_up(stream, lambda batch, number: store.append_relabels(batch, str(number)), f"{root}/checkpoint", "append")
+    return store.update(runs_of(spark, tables_dir)).select(*RELABEL_RESULT)
 
 
 def export_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the export files that have arrived, each once; one ledger row per file."""
-    from wafertrace.streaming.exports_stream import load_arrived_exports
-    from wafertrace.streaming.runs_stream import stream_checkpoint
-
     root = output_root(spark, tables_dir, "export_incremental_load")
-    ckpt = stream_checkpoint(spark, _stream_name(tables_dir, "export_incremental_load"))
-    return load_arrived_exports(spark, tables_dir, f"{EXPORT_LINES_TABLE}.parquet", root, ckpt)
+    return load_arrived_exports(_stream(spark, tables_dir, EXPORT_LINES_TABLE), root, f"{root}/checkpoint")
 
 
 # ---------------------------------------------------------------- classifier

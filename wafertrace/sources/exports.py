@@ -4,7 +4,8 @@ The lines table has one row per text line: (file_name, line_no, line).  Each
 file starts with a header naming its fields (``Time``, the sensor numbers and
 ``Pass/Fail``); every other line is one run.  Parsing is a Spark job over the
 lines, not a file reader: a line is matched with its file's header through a
-join, so files of any size are spread across tasks.
+join, so files of any size are spread across tasks.  The header row is read once per file
+and tells where each column's field stands; every line is split once.
 
 A line is skipped when it is blank or repeats its file's header.  Other lines
 are either runs or quarantined with a reason:
@@ -19,18 +20,14 @@ as missing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Header names of the time and outcome fields in the export files.
 TIME_FIELD = "Time"
 LABEL_FIELD = "Pass/Fail"
 # Accepted time layout: yyyy-MM-dd HH:mm:ss, with a space or T between date and time.
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
-# Upper bound on distinct header layouts brought to the driver.
-MAX_LAYOUTS = 1000
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_TIME = "bad_time"
@@ -49,42 +46,67 @@ def _clean_line() -> Column:
     return F.regexp_replace(F.col("line"), r"\r$", "")
 
 
-def classified_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its file's header and a status: header, blank, good or bad.
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: file_name, header (its first line) and header_fields."""
+    first = lines.where(F.col("line_no") == 1).select("file_name", _clean_line().alias("header"))
+    return first.withColumn("header_fields", F.split("header", ",", -1))
+
+
+def sensor_fields(lines: DataFrame) -> list[str]:
+    """The distinct sensor fields of all headers, by number: one for each column of the result."""
+    names = file_headers(lines).select(F.explode("header_fields").alias("f")).distinct().collect()
+    found = [r["f"] for r in names if r["f"] not in (TIME_FIELD, LABEL_FIELD)]
+    return sorted(found, key=lambda f: (not f.isdigit(), int(f) if f.isdigit() else 0, f))
 
-    Columns: file_name, line_no, text (line without a trailing carriage return),
-    header, fields (array), status, reason.
+
+def classified_lines(lines: DataFrame, sensors: list[str] | None = None) -> DataFrame:
+    """Every line with a status: header, blank, good or bad.
+
+    Columns: file_name, line_no, text (line without a trailing carriage return), fields
+    (array), label_at (place of the outcome field), run_time, status and reason; with
+    ``sensors`` also places, where each of those fields stands in the line (null if the
+    line holds exactly the time, these sensors and the outcome, in this order).
     """
-    text = lines.select("file_name", "line_no", _clean_line().alias("text"))
-    # One row per file: its first line is the header.
-    headers = text.groupBy("file_name").agg(F.min_by("text", "line_no").alias("header"))
-    joined = text.join(headers, "file_name")
-    fields = F.split(F.col("text"), ",", -1)
-    header_fields = F.split(F.col("header"), ",", -1)
-    time_pos = F.array_position(header_fields, F.lit(TIME_FIELD)).cast("int")
-    time_text = F.trim(F.when(time_pos > 0, F.element_at(fields, F.greatest(time_pos, F.lit(1)))))
-    parsed_time = _parse_time(time_text)
-    is_blank = F.trim(F.col("text")) == ""
-    is_header = F.col("text") == F.col("header")
-    wrong_count = F.size(fields) != F.size(header_fields)
+    fields = F.col("header_fields")
+    headers = file_headers(lines).select(
+        "file_name",
+        "header",
+        F.size(fields).alias("n_fields"),
+        _place(fields, TIME_FIELD).alias("time_at"),
+        _place(fields, LABEL_FIELD).alias("label_at"),
+        *([_sensor_places(fields, sensors).alias("places")] if sensors is not None else []),
+    )
+    kept = ["file_name", "line_no", "text", "label_at", *(["places"] if sensors is not None else [])]
+    # Separate steps: a later one uses what an earlier one computed once.
+    split = lines.select("file_name", "line_no", _clean_line().alias("text")).join(headers, "file_name")
+    split = split.select(*kept, "header", "n_fields", "time_at", F.split("text", ",", -1).alias("fields"))
+    time_text = F.trim(F.try_element_at("fields", F.when(F.col("time_at") > 0, F.col("time_at"))))
+    timed = split.select("*", _parse_time(time_text).alias("run_time"))
+    wrong_count = F.size("fields") != F.col("n_fields")
     status = (
-        F.when(is_header, F.lit("header"))
-        .when(is_blank, F.lit("blank"))
-        .when(wrong_count | parsed_time.isNull(), F.lit("bad"))
+        F.when(F.col("text") == F.col("header"), F.lit("header"))
+        .when(F.trim("text") == "", F.lit("blank"))
+        .when(wrong_count | F.col("run_time").isNull(), F.lit("bad"))
         .otherwise(F.lit("good"))
     )
-    reason = F.when(status == "bad", F.when(wrong_count, F.lit(REASON_FIELD_COUNT)).otherwise(F.lit(REASON_BAD_TIME)))
-    return joined.select(
-        "file_name", "line_no", "text", "header", fields.alias("fields"),
-        parsed_time.alias("run_time"), status.alias("status"), reason.alias("reason"),
-    )
+    reason = F.when(wrong_count, F.lit(REASON_FIELD_COUNT)).otherwise(F.lit(REASON_BAD_TIME))
+    marked = timed.select(*kept, "fields", "run_time", status.alias("status"), reason.alias("reason"))
+    return marked.withColumn("reason", F.when(F.col("status") == "bad", F.col("reason")))
+
+
+def _place(fields: Column, name: str) -> Column:
+    return F.array_position(fields, F.lit(name)).cast("int")
+
+
+def _sensor_places(fields: Column, sensors: list[str]) -> Column:
+    names = F.array(*map(F.lit, sensors)) if sensors else F.array().cast("array<string>")
+    usual = F.concat(F.array(F.lit(TIME_FIELD)), names, F.array(F.lit(LABEL_FIELD)))
+    return F.when(fields != usual, F.transform(names, lambda n: F.array_position(fields, n).cast("int")))
 
 
 def _parse_time(t: Column) -> Column:
     """timestamp_ntz from the accepted layout; null when the text does not match."""
-    part = [F.regexp_extract(t, TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    ok = t.rlike(TIME_PATTERN)
-    return F.when(ok, F.try_make_timestamp_ntz(*part))
+    return F.when(t.rlike(TIME_PATTERN), F.translate(t, "T", " ").try_cast("timestamp_ntz"))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -106,90 +128,46 @@ def _label(value: Column) -> Column:
     return F.trim(value).try_cast("int")
 
 
-@dataclass(frozen=True)
-class Layout:
-    """One distinct header: its fields in order."""
-
-    header: str
-
-    @property
-    def fields(self) -> list[str]:
-        return self.header.split(",")
-
-
-def header_layouts(lines: DataFrame) -> list[Layout]:
-    """The distinct header texts (few in practice; bounded by ``MAX_LAYOUTS``)."""
-    text = lines.select("file_name", "line_no", _clean_line().alias("text"))
-    headers = text.groupBy("file_name").agg(F.min_by("text", "line_no").alias("header"))
-    rows = headers.select("header").distinct().limit(MAX_LAYOUTS + 1).collect()
-    if len(rows) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} distinct export header layouts")
-    return [Layout(r["header"]) for r in rows]
-
-
-def canonical_columns(layouts: list[Layout]) -> list[str]:
-    """Union of the layouts' fields as column names: run_time, sensors by number, pass_fail."""
-    names: dict[str, None] = {}
-    for lay in layouts:
-        for f in lay.fields:
-            names.setdefault(canonical_name(f), None)
-    sensors = sorted((n for n in names if n not in ("run_time", "pass_fail")), key=lambda n: (not n[1:].isdigit(), int(n[1:]) if n[1:].isdigit() else 0, n))
-    return sensors
-
-
-def ingest(lines: DataFrame, layouts: list[Layout] | None = None) -> DataFrame:
+def ingest(lines: DataFrame) -> DataFrame:
     """Good export lines as runs: file_name, line_no, run_time, s0..sN, pass_fail.
 
     Each line is one run identified by (file_name, line_no); a line sent twice is
     two runs.  Cells are mapped by name through the file's own header.
     """
-    layouts = layouts if layouts is not None else header_layouts(lines)
-    sensors = canonical_columns(layouts)
-    good = classified_lines(lines).where(F.col("status") == "good")
-    parsed = good.select("file_name", "line_no", "run_time", "header", "fields", _cells(F.col("fields")).alias("_cells"))
-    if len(layouts) == 1:
-        # One layout: field positions are the same on every line.
-        pos = {canonical_name(f): i + 1 for i, f in enumerate(layouts[0].fields)}
-
-        def cell(name: str) -> Column:
-            return F.element_at(F.col("_cells"), pos[name]) if name in pos else F.lit(None).cast("double")
-
-        def text(name: str) -> Column:
-            return F.element_at(F.col("fields"), pos[name]) if name in pos else F.lit(None).cast("string")
-    else:
-        # Several layouts: look each name up in the line's own header.
-        hdr = F.split(F.col("header"), ",", -1)
-        raw_names = {canonical_name(f): f for lay in layouts for f in lay.fields}
-
-        def at(name: str) -> Column:
-            return F.array_position(hdr, F.lit(raw_names[name])).cast("int")
-
-        def cell(name: str) -> Column:
-            return F.when(at(name) > 0, F.element_at(F.col("_cells"), F.greatest(at(name), F.lit(1))))
-
-        def text(name: str) -> Column:
-            return F.when(at(name) > 0, F.element_at(F.col("fields"), F.greatest(at(name), F.lit(1))))
-
-    return parsed.select(
+    sensors = sensor_fields(lines)
+    good = classified_lines(lines, sensors).where(F.col("status") == "good")
+    label = F.try_element_at("fields", F.when(F.col("label_at") > 0, F.col("label_at")))
+    cells = good.select("file_name", "line_no", "run_time", "places", _label(label).alias("pass_fail"), _cells(F.col("fields")).alias("cells"))
+    in_order = F.transform("places", lambda p: F.get("cells", p - 1))
+    values = cells.select(
         "file_name",
         "line_no",
         "run_time",
-        *[cell(s).alias(s) for s in sensors],
-        _label(text("pass_fail")).alias("pass_fail"),
+        "pass_fail",
+        F.when(F.col("places").isNull(), F.slice("cells", 2, len(sensors))).otherwise(in_order).alias("values"),
     )
+    columns = [F.get("values", F.lit(i)).alias(canonical_name(f)) for i, f in enumerate(sensors)]
+    return values.select("file_name", "line_no", "run_time", *columns, "pass_fail")
 
 
 def lines_from_files(spark, path: str) -> DataFrame:
     """CSV export files on storage as (file_name, line_no, line) rows.
 
-    Each file is read whole (one export file is one task) and split into its
-    numbered lines; the files themselves are spread across tasks.
+    A large file is read in splits by several tasks.  Lines are numbered inside each
+    split, then moved on by the lines of the file's earlier splits.
     """
-    whole = spark.read.text(path, wholetext=True)
-    return whole.select(
-        F.input_file_name().alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    text = spark.read.option("lineSep", "\n").text(path)
+    rows = text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("order"),
+        F.col("value").alias("line"),
+    )
+    splits = rows.groupBy("file_name", "split").agg(F.count(F.lit(1)).alias("n"), F.min("order").alias("first"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_name", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("order") - F.col("first") + 1
+    return rows.join(splits, ["file_name", "split"]).select("file_name", number.cast("int").alias("line_no"), "line")
 
 
 def read_runs_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:

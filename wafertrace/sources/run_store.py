@@ -1,19 +1,17 @@
-"""Stored runs with late outcome corrections, merged on read.
+"""Stored runs that late outcome corrections are merged into.
 
-The store keeps two Parquet tables under one root:
+The store keeps three Parquet tables under one root:
 
-* ``runs``: one row per run, written once from the runs table;
+* ``runs``: one row per run with its latest verdict, replaced as a whole by each update;
 * ``relabel_log``: every relabel row received, appended in batches, one folder
-  per batch (``batch=<id>``).
-
-Applying relabels appends a batch to the log; reading the runs merges the log
-in by run id (latest verdict wins, failing first on a tie, see
-:mod:`wafertrace.operators.relabel`).  The merge depends only on the set of
-distinct relabel rows, so a batch that is written again after a restart,
-applied twice, or applied out of order changes nothing.  A batch folder becomes
-visible only when Spark commits its write job, so a stop part-way leaves no
-half batch behind.  Relabels of unknown runs stay in the log and are reported
-as orphans; they never reach the runs.
+  per batch (``batch=<id>``);
+* ``orphans``: relabels whose run is not in the runs table.
+
+An update takes the runs from their source as they are now and merges the whole log in
+by run id (latest verdict wins, failing first on a tie, see
+:mod:`wafertrace.operators.relabel`).  The result depends only on the source and the set
+of distinct relabel rows, so a batch that is written again after a restart, applied
+twice, or applied out of order changes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from wafertrace.operators import relabel as R
+from wafertrace.sources.versions import path_exists, read_table, replace_table
 
 RELABEL_SCHEMA = T.StructType(
     [
@@ -34,14 +33,6 @@ RELABEL_SCHEMA = T.StructType(
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 class RunStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -55,9 +46,9 @@ class RunStore:
     def log_path(self) -> str:
         return f"{self.root}/relabel_log"
 
-    def write_runs(self, runs: DataFrame) -> None:
-        """(Re)write the base runs table: one row per run id."""
-        runs.dropDuplicates(["run_id"]).write.mode("overwrite").parquet(self.runs_path)
+    @property
+    def orphans_path(self) -> str:
+        return f"{self.root}/orphans"
 
     def append_relabels(self, relabels: DataFrame, batch_id: str) -> None:
         """Store one batch of relabels; writing the same batch id again replaces it."""
@@ -69,13 +60,16 @@ class RunStore:
             return self.spark.read.parquet(self.log_path).drop("batch")
         return self.spark.createDataFrame([], RELABEL_SCHEMA)
 
-    def base_runs(self) -> DataFrame:
-        return self.spark.read.parquet(self.runs_path)
+    def update(self, runs: DataFrame) -> DataFrame:
+        """Store ``runs`` with the latest verdicts applied; other columns stay unchanged."""
+        log = self.relabel_log()
+        replace_table(R.orphan_relabels(log, runs), self.orphans_path)
+        return replace_table(R.apply_verdicts(runs.dropDuplicates(["run_id"]), R.latest_verdicts(log)), self.runs_path)
 
-    def current(self) -> DataFrame:
-        """Runs with their latest verdicts applied; other columns unchanged."""
-        return R.apply_verdicts(self.base_runs(), R.latest_verdicts(self.relabel_log()))
+    def current(self) -> DataFrame | None:
+        """The stored runs with their latest verdicts."""
+        return read_table(self.spark, self.runs_path)
 
-    def orphans(self) -> DataFrame:
-        """Logged relabels (with a verdict, distinct) whose run is not stored."""
-        return R.orphan_relabels(self.relabel_log(), self.base_runs())
+    def orphans(self) -> DataFrame | None:
+        """Relabels (with a verdict, distinct) whose run is not stored."""
+        return read_table(self.spark, self.orphans_path)

@@ -5,9 +5,9 @@ inside each file.  A time-range read filters on both ``month`` (folder pruning)
 and ``timestamp`` (row-group pruning on Parquet min/max statistics), so data
 outside the range is skipped rather than scanned.
 
-Each write replaces the table's earlier contents.  The three tables are replaced
-one after another, not as one transaction: a job stopped part-way leaves older
-tables in place, and a rerun replaces all three.
+Each write stores all three tables as a new version (:mod:`wafertrace.sources.versions`)
+with the fact table last.  Readers switch to it once that is committed, so a job stopped
+part-way leaves the older three tables in place, and a result still in use stays readable.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafertrace.functions.columns import month_text
+from wafertrace.sources.versions import current_version, new_version
 
 FACT = "fact_process_readings"
 DIM = "dim_sensor"
@@ -40,22 +41,30 @@ def write_fact(fact: DataFrame, root: str, order: tuple[str, ...] = ("timestamp"
     (
         fact.withColumn(PARTITION_COL, month_text("timestamp"))
         .sortWithinPartitions(PARTITION_COL, *order)
-        .write.mode("overwrite")
-        .partitionBy(PARTITION_COL)
+        .write.partitionBy(PARTITION_COL)
         .parquet(table_path(root, FACT))
     )
 
 
 def write_small(df: DataFrame, root: str, name: str) -> None:
     """Write a table of bounded size (one row per chosen sensor or finding) as one file."""
-    df.coalesce(1).write.mode("overwrite").parquet(table_path(root, name))
+    df.coalesce(1).write.parquet(table_path(root, name))
 
 
 def write_tables(fact: DataFrame, dim: DataFrame, log: DataFrame, root: str, order: tuple[str, ...] = ("timestamp",)) -> None:
-    """Store the three tables under ``root``, replacing earlier contents."""
-    write_small(dim, root, DIM)
-    write_small(log, root, LOG)
-    write_fact(fact, root, order)
+    """Store the three tables under ``root`` as its new version."""
+    folder = new_version(fact.sparkSession, root)
+    write_small(dim, folder, DIM)
+    write_small(log, folder, LOG)
+    write_fact(fact, folder, order)
+
+
+def stored_version(spark: SparkSession, root: str) -> str:
+    """Folder of the newest complete version of the three tables."""
+    folder = current_version(spark, root, last_part=FACT)
+    if folder is None:
+        raise FileNotFoundError(f"no complete tables are stored under {root}")
+    return folder
 
 
 @dataclass
@@ -70,9 +79,10 @@ class StoredTables:
 
 def read_tables(spark: SparkSession, root: str, register: bool = True) -> StoredTables:
     """Read the stored tables back and (by default) register them as SQL views."""
-    fact = spark.read.parquet(table_path(root, FACT)).drop(PARTITION_COL)
-    dim = spark.read.parquet(table_path(root, DIM))
-    log = spark.read.parquet(table_path(root, LOG))
+    folder = stored_version(spark, root)
+    fact = spark.read.parquet(table_path(folder, FACT)).drop(PARTITION_COL)
+    dim = spark.read.parquet(table_path(folder, DIM))
+    log = spark.read.parquet(table_path(folder, LOG))
     tables = StoredTables(fact, dim, log)
     if register:
         for name, df in tables.as_dict().items():
@@ -90,7 +100,7 @@ def time_range_scan(spark: SparkSession, root: str, start: dt.datetime, end: dt.
     The month bounds prune partition folders; the timestamp bounds are pushed to
     the Parquet reader, which skips row groups by their min/max statistics.
     """
-    fact = spark.read.parquet(table_path(root, FACT))
+    fact = spark.read.parquet(table_path(stored_version(spark, root), FACT))
     start_lit = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
     end_lit = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
     last_month = _month(end - dt.timedelta(microseconds=1))

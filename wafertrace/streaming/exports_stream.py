@@ -9,9 +9,10 @@ each in a folder named after the batch id and the stream's checkpoint:
 * ``quarantine``: the bad lines with their reason;
 * ``ledger``: one row per export file loaded, with its good and bad line counts.
 
-Files already in the ledger from an earlier batch are skipped, so a rerun over
-the same files, with or without the old checkpoint, loads nothing twice.  A
-batch replayed after a stop rewrites its own folders, so it never adds twice.
+The ledger is written last and decides what is loaded: readers ignore the other tables'
+batches without a ledger entry, which a stop part-way may leave.  Files in the ledger from
+an earlier batch are skipped, so a rerun over the same files, with or without the old
+checkpoint, loads nothing twice.  A replayed batch rewrites its own folders.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wafertrace.sources import exports as X
-from wafertrace.sources.run_store import path_exists
-from wafertrace.streaming.runs_stream import file_stream, run_until_caught_up
+from wafertrace.sources.versions import path_exists
+from wafertrace.streaming.runs_stream import run_until_caught_up
 
 LINES_SCHEMA = T.StructType(
     [
@@ -44,15 +45,19 @@ class ExportStore:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame | None:
+        """All batches of a table; files with other headers may add columns."""
         p = self.path(name)
-        return self.spark.read.parquet(p) if path_exists(self.spark, p) else None
+        if not path_exists(self.spark, p):
+            return None
+        rows = self.spark.read.option("mergeSchema", "true").parquet(p)
+        return rows.withColumn("batch", F.col("batch").cast("string"))
 
     def loaded_files(self, except_batch: str) -> DataFrame | None:
         """Files recorded by any batch other than ``except_batch`` (a replay of itself)."""
         ledger = self.read("ledger")
         if ledger is None:
             return None
-        return ledger.where(F.col("batch").cast("string") != F.lit(except_batch)).select("file_name").distinct()
+        return ledger.where(F.col("batch") != F.lit(except_batch)).select("file_name").distinct()
 
     def write_batch(self, name: str, df: DataFrame, batch: str) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/batch={batch}")
@@ -68,18 +73,23 @@ class ExportStore:
         # The batch is read four times; keep it cached for the batch's duration.
         new = new.persist()
         try:
-            layouts = X.header_layouts(new)
-            if not layouts:
+            if new.isEmpty():
                 return
-            self.write_batch("exported_runs", X.ingest(new, layouts), batch)
+            self.write_batch("exported_runs", X.ingest(new), batch)
             self.write_batch("quarantine", X.bad_lines(new), batch)
             self.write_batch("ledger", X.line_counts(new), batch)
         finally:
             new.unpersist()
 
+    def loaded(self, name: str) -> DataFrame | None:
+        """Rows of ``exported_runs`` or ``quarantine`` whose batch was loaded completely."""
+        rows, ledger = self.read(name), self.read("ledger")
+        if rows is None or ledger is None:
+            return None
+        return rows.join(ledger.select("batch").distinct(), "batch", "left_semi").drop("batch")
+
     def exported_runs(self) -> DataFrame | None:
-        df = self.read("exported_runs")
-        return None if df is None else df.drop("batch")
+        return self.loaded("exported_runs")
 
     def ledger(self) -> DataFrame:
         df = self.read("ledger")
@@ -89,12 +99,9 @@ class ExportStore:
         return df.select("file_name", "rows_loaded", "rows_quarantined")
 
 
-def load_arrived_exports(
-    spark: SparkSession, folder: str, file_glob: str, store_root: str, checkpoint: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Load every export file that has arrived in ``folder`` and return the ledger."""
-    store = ExportStore(spark, store_root)
-    stream = file_stream(spark, folder, LINES_SCHEMA, file_glob, files_per_batch)
+def load_arrived_exports(stream: DataFrame, store_root: str, checkpoint: str) -> DataFrame:
+    """Load every export file that has arrived on ``stream`` (of lines) and return the ledger."""
+    store = ExportStore(stream.sparkSession, store_root)
     # Batch ids restart with a new checkpoint, so folders are named by both.
     tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
     run_until_caught_up(stream, lambda df, bid: store.load_batch(df, f"{tag}-{bid}"), checkpoint, "append")

@@ -8,12 +8,11 @@ de-duplication on the run id, whose state holds one entry per run seen.
 Results go to ``foreachBatch`` sinks that write per batch id, so a batch
 replayed after a restart overwrites its own output instead of adding to it.
 
-Checkpoints live in the session's checkpoint folder (``spark.checkpoint.dir``).
+A stream's checkpoint lies beside its stored result, so that a new session resumes it.
 """
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +21,8 @@ from pyspark.sql import types as T
 
 from wafertrace.functions.columns import is_missing, month_text, passed_flag, rounded_pct
 from wafertrace.operators import relabel as R
-from wafertrace.operators.profile import long_form
 from wafertrace.operators.quality import DEFAULT_GAP_THRESHOLD_US, time_slots
-from wafertrace.session import ensure_checkpoint_dir
-from wafertrace.sources.runs import sensor_columns
-
-
-def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """Checkpoint folder of one streaming job, inside the session's checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    return posixpath.join(base.rstrip("/"), "streams", name)
+from wafertrace.sources.versions import is_folder, replace_table
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -42,6 +33,14 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table as a stream: a single file, or a folder that part files arrive in."""
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema)
+    folder, _, name = path.rpartition("/")
+    return file_stream(spark, folder, schema, name)
+
+
 def run_until_caught_up(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str) -> None:
     """Process everything available now, then stop; a rerun resumes from the checkpoint."""
     query = (
@@ -55,10 +54,10 @@ def run_until_caught_up(stream: DataFrame, sink: Callable[[DataFrame, int], None
 
 
 def replace_with(path: str) -> Callable[[DataFrame, int], None]:
-    """Sink for complete-mode results: each batch replaces the stored result."""
+    """Sink for complete-mode results: each batch becomes the newest version of the result."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        replace_table(batch, path)
 
     return sink
 
@@ -91,12 +90,15 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
 
 
 def missing_counts(stream: DataFrame, sensors: list[str]) -> DataFrame:
-    """Streaming per-sensor runs and missing readings (null or NaN), each run once."""
-    runs = _distinct_runs(stream, sensors)
-    long = long_form(runs, sensors)
+    """Streaming per-sensor runs and missing readings (null or NaN), each run once.
+
+    Each run is packed to one letter per sensor first, so its readings are not shuffled.
+    """
+    flags = F.concat(*[F.when(is_missing(s), F.lit("1")).otherwise(F.lit("0")) for s in sensors])
+    runs = _distinct_runs(stream.select("run_id", flags.alias("flags")), ["flags"])
     names = F.array(*[F.lit(s) for s in sensors])
-    return long.groupBy("_idx").agg(
-        F.count(F.lit(1)).alias("runs"), F.count_if(is_missing("value")).alias("missing")
+    return runs.select(F.posexplode(F.split("flags", "")).alias("_idx", "flag")).groupBy("_idx").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("flag") == "1").alias("missing")
     ).select(F.element_at(names, F.col("_idx") + 1).alias("sensor"), "runs", "missing")
 
 
@@ -130,31 +132,3 @@ def gaps_from_slots(slots: DataFrame, threshold_us: int = DEFAULT_GAP_THRESHOLD_
 def relabel_updates(stream: DataFrame) -> DataFrame:
     """Streaming relabels with a verdict, each distinct row once."""
     return stream.select(*R.RELABEL_COLUMNS).where(F.col("pass_fail").isNotNull()).dropDuplicates()
-
-
-def runs_schema_sensors(schema: T.StructType) -> list[str]:
-    names = [f.name for f in schema.fields if f.name not in ("run_id", "run_time", "pass_fail")]
-    return sensor_columns_from_names(names)
-
-
-def sensor_columns_from_names(names: list[str]) -> list[str]:
-    from wafertrace.sources.runs import sensor_position
-
-    return sorted(names, key=lambda c: (sensor_position(c, names.index(c)), c))
-
-
-__all__ = [
-    "file_stream",
-    "gaps_from_slots",
-    "hourly_counts",
-    "missing_counts",
-    "monthly_counts",
-    "monthly_rate",
-    "relabel_updates",
-    "replace_with",
-    "run_until_caught_up",
-    "runs_schema_sensors",
-    "sensor_columns",
-    "slot_bounds",
-    "stream_checkpoint",
-]
