@@ -13,6 +13,7 @@ from wafertrace.operators import sequence as S
 from wafertrace.operators.profile import sensor_stats
 from wafertrace.operators.selection import select_sensors
 from wafertrace.plans import analytics as A
+from wafertrace.plans import jobs as J
 from wafertrace.plans import reports as RP
 from wafertrace.sources import exports as X
 
@@ -269,3 +270,50 @@ def test_csv_files_read_with_spark_reader(spark, scratch_dir):
     assert [r["s1"] for r in rows] == [None, 2.0, 3.0]
     assert [r["pass_fail"] for r in rows] == [-1, 1, None]
     assert sorted(r["reason"] for r in bad.collect()) == ["bad_time", "field_count"]
+
+
+@pytest.mark.parametrize("qualifying", [0, 1, 3])
+def test_the_batch_job_works_with_few_qualifying_sensors(spark, scratch_dir, qualifying):
+    """Only sensors with a variance qualify; the stored tables have as many columns as there are."""
+    start = dt.datetime(2025, 1, 1)
+    rows = [
+        (i, start + dt.timedelta(hours=i // 2 * 7), *(float(i * s % 11) if s < qualifying + 1 else 5.0 for s in (1, 2, 3)), -1 if i % 4 else 1)
+        for i in range(40)
+    ]
+    runs = spark.createDataFrame(rows, "run_id long, run_time timestamp_ntz, s1 double, s2 double, s3 double, pass_fail int")
+    tables = J.run_etl(spark, runs, scratch_dir)
+    sensors = [f"sensor_{i + 1:02d}" for i in range(qualifying)]
+    features = [f"{s}_{f}" for s in sensors for f in ("roll_mean_10", "rate_of_change")]
+    assert tables.fact.columns == ["run_id", "timestamp", *sensors, "passed", *features]
+    assert tables.fact.count() == 40 and tables.dim.count() == qualifying
+    assert tables.log.count() >= 2  # repeated times and gaps are found without any sensor
+    method_counts = [J.E.filled_rows(J.E.prepare(runs), m).count() for m in ("interpolate", "forward", "backward")]
+    assert method_counts == [40, 40, 40]
+
+
+def test_drift_weighs_months_equally_and_counts_empty_ones(spark):
+    means = {1: [9.0, 11.0], 2: [12.0], 4: [18.0, 17.0, 19.0]}
+    rows = [(dt.datetime(2025, m, d + 1), v, 3.0) for m, values in means.items() for d, v in enumerate(values)]
+    runs = spark.createDataFrame(rows, "timestamp timestamp_ntz, sensor_01 double, sensor_02 double")
+    found = {r["sensor"]: r for r in A.sensor_drift_trend(runs, ["sensor_01", "sensor_02"]).collect()}
+    assert found["sensor_01"]["months"] == 3 and found["sensor_01"]["is_drifting"]
+    assert found["sensor_01"]["slope_per_month"] == pytest.approx(2.714286, abs=1e-6)
+    assert found["sensor_02"]["relative_slope"] is None and not found["sensor_02"]["is_drifting"]
+    january = A.sensor_drift_trend(runs.where("month(timestamp) = 1"), ["sensor_01"]).first()
+    assert january["slope_per_month"] is None
+
+
+def test_calibration_deciles_split_ties_by_time_and_run(spark):
+    start = dt.datetime(2025, 11, 1)
+    rows = [(i, start + dt.timedelta(hours=i % 5), i // 10 / 10, i % 3 and 1) for i in range(37)]
+    scored = spark.createDataFrame(rows, "run_id long, timestamp timestamp_ntz, fail_probability double, passed int")
+    order = sorted(rows, key=lambda r: (r[2], r[1], r[0]))
+    want = {}
+    for position, (_, _, chance, passed) in enumerate(order):
+        runs, failures, chances = want.setdefault(10 * position // 37 + 1, [0, 0, []])
+        want[10 * position // 37 + 1] = [runs + 1, failures + (passed == 0), [*chances, chance]]
+    for r in A.score_calibration(scored).collect():
+        runs, failures, chances = want.pop(r["decile"])
+        assert (r["runs"], r["failures"], r["min_probability"], r["max_probability"]) == (runs, failures, min(chances), max(chances))
+        assert r["failure_rate"] == failures / runs
+    assert not want

@@ -6,9 +6,14 @@ import datetime as dt
 import os
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from wafertrace.functions import membership
 from wafertrace.plans import etl as E
 from wafertrace.plans import jobs as J
 from wafertrace.sources import tables as T
+from wafertrace.sources.runs import distinct_runs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -43,7 +48,18 @@ def test_time_range_read_prunes_months_and_pushes_time_filter(spark, sf001, scra
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "month" in plan.split("PartitionFilters")[1][:300]
     assert "PushedFilters" in plan and "timestamp" in plan.split("PushedFilters")[1][:300]
-    stored = spark.read.parquet(os.path.join(root, T.FACT)).where("timestamp >= '2025-05-01' AND timestamp < '2025-07-01'")
+    stored = T.read_tables(spark, root).fact.where("timestamp >= '2025-05-01' AND timestamp < '2025-07-01'")
     assert scan.count() == stored.count()
     dtypes = dict(scan.dtypes)
     assert dtypes["timestamp"] == "timestamp_ntz"
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 26])
+def test_wide_runs_are_deduplicated_by_one_plan(spark, monkeypatch, bits):
+    """Also when the bitmap is so small that single runs share the repeated ids' bits."""
+    monkeypatch.setattr(membership, "BITS", bits)
+    wide = spark.range(500).select(F.col("id").alias("run_id"), *[(F.col("id") * i).alias(f"s{i}") for i in range(40)])
+    runs = wide.unionByName(wide.where("run_id % 7 = 0")).unionByName(wide.where("run_id = 7"))
+    found = distinct_runs(runs)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wide.collect()))
+    assert "BroadcastHashJoin" in executed(found)

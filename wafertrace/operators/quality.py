@@ -25,6 +25,7 @@ SEVERITY = "warning"
 def long_readings(readings: DataFrame, sensors: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per (run, chosen sensor): ``keep`` columns, ``sensor`` and ``value``."""
     pairs = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).cast("double").alias("value")) for s in sensors])
+    pairs = pairs if sensors else pairs.cast("array<struct<sensor:string,value:double>>")
     return readings.select(*keep, F.inline(pairs))
 
 
@@ -35,7 +36,9 @@ def duplicate_timestamps(runs: DataFrame, key: str = "run_id", time_col: str = "
 
 
 def null_counts(readings: DataFrame, chosen: Sequence[ChosenSensor]) -> DataFrame:
-    """Missing readings per chosen sensor, zero counts included."""
+    """Missing readings per chosen sensor, zero counts included; no rows without sensors."""
+    if not chosen:
+        return readings.sparkSession.createDataFrame([], "sensor string, source_column string, null_count long")
     agg = readings.agg(*[F.count_if(F.col(c.sensor_id).isNull()).alias(c.sensor_id) for c in chosen])
     rows = F.array(
         *[

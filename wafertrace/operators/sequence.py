@@ -7,9 +7,8 @@ would pull every row into one task.  Instead:
 1. :func:`range_buckets` range-partitions the rows on the order columns.  Spark's
    range partitioner samples the full composite key, so a timestamp shared by a
    third of all runs is still split across many buckets by run key.  Each
-   bucket is a contiguous slice of the global order.  The bucket number is
-   frozen with a reliable checkpoint and the rows are hash-partitioned on it, so
-   later per-bucket windows and aggregates need no further shuffle.
+   bucket is a contiguous slice of the global order, and a reliable checkpoint
+   freezes its number.
 2. :func:`bucket_summary` aggregates one row per bucket (counts, first and last
    valid reading per sensor, ...).  Its size is the bucket count, which the
    caller bounds, and only this summary goes through un-partitioned windows.
@@ -39,8 +38,9 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 20_000
 
 
-def bucket_count(rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    return int(min(MAX_BUCKETS, max(1, -(-rows // max(1, rows_per_bucket)))))
+def bucket_count(rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, least: int = 1) -> int:
+    """Buckets for this many rows; ``least`` is normally the number of tasks that can run at once."""
+    return int(min(MAX_BUCKETS, max(least, -(-rows // max(1, rows_per_bucket)))))
 
 
 def range_buckets(
@@ -52,18 +52,13 @@ def range_buckets(
     """Split ``df`` into contiguous, balanced slices of the ``order_cols`` order.
 
     Adds ``_bucket`` (0-based slice number, in order).  ``order_cols`` must be a
-    total order (unique per row).  The result is checkpointed, hash-partitioned by
-    ``_bucket`` and sorted by (bucket, order) within partitions, so later
-    per-bucket windows and aggregates run without another shuffle.
+    total order (unique per row).  The result is checkpointed, with one partition per
+    bucket.
     """
-    n = num_buckets if num_buckets is not None else bucket_count(df.count(), rows_per_bucket)
-    ranged = (
-        df.repartitionByRange(n, *order_cols)
-        .withColumn(BUCKET, F.spark_partition_id())
-        .repartition(n, BUCKET)
-        .sortWithinPartitions(BUCKET, *order_cols)
-    )
-    return cut_lineage(ranged)
+    n = num_buckets
+    if n is None:
+        n = bucket_count(df.count(), rows_per_bucket, df.sparkSession.sparkContext.defaultParallelism)
+    return cut_lineage(df.repartitionByRange(n, *order_cols).withColumn(BUCKET, F.spark_partition_id()))
 
 
 def time_buckets(
@@ -241,8 +236,7 @@ def fill_bucketed(
     needed = [BUCKET, "cnt", "offset", "t_first", "t_last"]
     for s in sensors:
         needed += [f"prev_{s}", f"next_{s}", f"g_{s}", f"btf_{s}", f"btl_{s}"]
-    # The summary has one row per bucket (capped), so it is broadcast and the
-    # bucketed rows keep their partitioning: the windows below need no shuffle.
+    # The summary has one row per bucket, and buckets are capped.
     joined = bucketed.withColumn("_ntu", -F.col(TU)).join(F.broadcast(summary.select(*needed)), BUCKET)
     out = []
     for s in sensors:
@@ -269,12 +263,6 @@ def with_position(bucketed: DataFrame, order_cols: Sequence[str], name: str = "p
     )
 
 
-def single_bucket(bucketed: DataFrame) -> bool:
-    """Whether all rows lie in one bucket (a scan of the bucket column only)."""
-    first_two = bucketed.select(BUCKET).distinct().limit(2).collect()
-    return len(first_two) <= 1
-
-
 def _row_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(BUCKET).orderBy(F.col(TU), *[F.col(k) for k in keys])
 
@@ -308,8 +296,7 @@ def rolling_features(
         return cols
 
     inner = filled.select("*", (F.row_number().over(w) - 1).alias("_i"), *features(filled))
-    if look_back <= 0 or single_bucket(filled):
-        # No bucket edges to cross: the in-bucket windows are already complete.
+    if look_back <= 0 or not sensors:
         return inner.drop("_i")
     inner = cut_lineage(inner)
 

@@ -127,3 +127,47 @@ def sensor_correlation_matrix(fact: DataFrame, sensors: Sequence[str]) -> DataFr
         *[F.struct(F.lit(a).alias("sensor_a"), F.lit(b).alias("sensor_b"), F.col(f"`{a}|{b}`").alias("correlation")) for a, b in pairs]
     )
     return agg.select(F.inline(rows))
+
+
+#: A sensor drifts if its monthly mean moves by at least this share of its standard deviation each month.
+DRIFT_THRESHOLD = 0.05
+
+
+def sensor_drift_trend(runs: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Least-squares slope of each sensor's monthly means against the months elapsed.
+
+    Every month with runs weighs the same.  ``slope_per_month`` is null with fewer than two
+    such months; ``relative_slope`` divides it by the standard deviation of all readings.
+    """
+    pairs = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).alias("value")) for s in sensors])
+    month = F.year("timestamp") * 12 + F.month("timestamp")
+    long = runs.select(month.alias("month"), F.inline(pairs))
+    monthly = long.groupBy("sensor", "month").agg(F.avg("value").alias("mean")).where("mean is not null")
+    spread = long.groupBy("sensor").agg(F.stddev_samp("value").alias("spread"))
+    trend = monthly.groupBy("sensor").agg(
+        F.count(F.lit(1)).cast("int").alias("months"), F.regr_slope("mean", "month").alias("slope")
+    )
+    slope = F.when(F.col("months") > 1, F.col("slope"))
+    rows = trend.join(spread, "sensor").select("sensor", "months", slope.alias("slope_per_month"), "spread")
+    rows = rows.withColumn("relative_slope", F.try_divide("slope_per_month", "spread"))
+    drifting = F.coalesce(F.abs("relative_slope") >= DRIFT_THRESHOLD, F.lit(False))
+    return rows.select("sensor", "months", "slope_per_month", "relative_slope", drifting.alias("is_drifting"))
+
+
+def score_calibration(scored: DataFrame, key: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Predicted against observed failure rate in tenths of the runs by ``fail_probability``.
+
+    The runs are numbered over many tasks; only the ten results come together.
+    """
+    order = ["fail_probability", "timestamp", *key]
+    ranked = S.with_position(S.range_buckets(scored, order), order)
+    decile = F.floor(10 * F.col("position") / max(ranked.count(), 1)) + 1
+    chance = F.col("fail_probability")
+    rows = ranked.groupBy(decile.cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("passed") == 0).alias("failures"),
+        F.min(chance).alias("min_probability"),
+        F.max(chance).alias("max_probability"),
+        F.avg(chance).alias("mean_probability"),
+    )
+    return rows.withColumn("failure_rate", F.col("failures") / F.col("runs")).orderBy("decile")

@@ -110,7 +110,7 @@ def prepare(runs: DataFrame, params: JobParams = JobParams(), source: RunSource
     n = params.num_buckets
     if n is None:
         # The raw row count bounds the distinct runs and is cheap to read.
-        n = S.bucket_count(runs.count(), params.rows_per_bucket)
+        n = S.bucket_count(runs.count(), params.rows_per_bucket, runs.sparkSession.sparkContext.defaultParallelism)
     bucketed = S.time_buckets(readings, "timestamp", list(source.key), num_buckets=n)
     return PreparedRuns(chosen, selected, bucketed, tuple(source.key))
 
@@ -149,6 +149,8 @@ def quality_of_readings(
 def filled_rows(prep: PreparedRuns, method: str = "all", sensors: Sequence[str] | None = None) -> DataFrame:
     """Bucketed rows with ``sensors`` (default: all chosen) filled by ``method``."""
     sensors = list(sensors) if sensors is not None else prep.sensors
+    if not sensors:
+        return prep.bucketed.join(F.broadcast(S.bucket_offsets(prep.bucketed)), S.BUCKET)
     summary = S.bucket_summary(prep.bucketed, list(prep.key), sensors)
     return S.fill_bucketed(prep.bucketed, summary, list(prep.key), sensors, method)
 

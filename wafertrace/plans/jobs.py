@@ -237,6 +237,14 @@ def fact(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
     return E.fact_rows(prep), prep.sensors
 
 
+def filled_runs(spark: SparkSession, tables_dir: str, top: int | None = None) -> tuple[DataFrame, list[str]]:
+    """Runs with their outcome and the filled readings of the ``top`` chosen sensors (all if None); no features."""
+    prep = _prepared(spark, tables_dir)
+    sensors = prep.sensors[:top]
+    rows = E.filled_rows(prep, sensors=sensors).withColumn("passed", passed_flag("label"))
+    return rows.select("run_id", "timestamp", *sensors, "passed"), sensors
+
+
 def rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     f, sensors = fact(spark, tables_dir)
     return f.select("run_id", "timestamp", *[c for c in f.columns if c.endswith("_roll_mean_10")])
@@ -302,11 +310,11 @@ def etl_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def run_over_run_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.run_over_run_change(fact(spark, tables_dir)[0])
+    return RP.run_over_run_change(filled_runs(spark, tables_dir, top=1)[0])
 
 
 def rolling_average_head(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.rolling_average_head(fact(spark, tables_dir)[0])
+    return RP.rolling_average_head(filled_runs(spark, tables_dir, top=1)[0])
 
 
 def monthly_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,21 +322,22 @@ def monthly_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.rank_failed_runs(fact(spark, tables_dir)[0])
+    return RP.rank_failed_runs(filled_runs(spark, tables_dir, top=3)[0])
 
 
 def rank_failed_runs_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f, sensors = fact(spark, tables_dir)
-    return RP.rank_failed_runs_per_sensor(f, sensors)
+    runs, sensors = filled_runs(spark, tables_dir)
+    # The failed runs, a few in a hundred, are read for the cut and for the ranks.
+    return RP.rank_failed_runs_per_sensor(stored(runs.where("passed = 0")), sensors)
 
 
 def sensor_trend_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.sensor_trend_by_outcome(fact(spark, tables_dir)[0])
+    return RP.sensor_trend_by_outcome(filled_runs(spark, tables_dir, top=1)[0])
 
 
 def sensor_outcome_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f, sensors = fact(spark, tables_dir)
-    return RP.sensor_outcome_correlation(f, sensors)
+    runs, sensors = filled_runs(spark, tables_dir)
+    return RP.sensor_outcome_correlation(runs, sensors)
 
 
 def failure_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,18 +345,23 @@ def failure_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f, sensors = fact(spark, tables_dir)
-    return A.sensor_correlation_matrix(f, sensors)
+    runs, sensors = filled_runs(spark, tables_dir)
+    return A.sensor_correlation_matrix(runs, sensors)
 
 
 def sensor_monthly_means_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f, sensors = fact(spark, tables_dir)
-    return A.sensor_monthly_means_by_outcome(f, sensors)
+    runs, sensors = filled_runs(spark, tables_dir)
+    return A.sensor_monthly_means_by_outcome(runs, sensors)
 
 
 def failure_rate_by_sensor_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f, sensors = fact(spark, tables_dir)
-    return A.failure_rate_by_sensor_decile(f, sensors)
+    runs, sensors = filled_runs(spark, tables_dir)
+    return A.failure_rate_by_sensor_decile(runs, sensors)
+
+
+def sensor_drift_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    runs, sensors = filled_runs(spark, tables_dir)
+    return A.sensor_drift_trend(stored(runs), sensors)
 
 
 def failure_rate_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,16 +462,26 @@ def export_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wafertrace.operators.model import score_runs, train_failure_model
 
-    f, _ = fact(spark, tables_dir)
+    # Training reads the rows many times.
+    f = stored(fact(spark, tables_dir)[0])
     model = train_failure_model(f, TRAIN_BEFORE)
     return score_runs(model, f, TRAIN_BEFORE)
 
 
+def failure_classifier_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reliability of the classifier's probabilities on the runs that it scores."""
+    from wafertrace.operators.model import score_runs, train_failure_model
+
+    f = stored(fact(spark, tables_dir)[0])
+    scored = score_runs(train_failure_model(f, TRAIN_BEFORE), f, TRAIN_BEFORE, key=("run_id", "passed"))
+    return A.score_calibration(scored)
+
+
 def failure_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features ranked by |standardised coefficient| of the failure classifier."""
     from wafertrace.operators.model import feature_importance, train_failure_model
 
-    f, _ = fact(spark, tables_dir)
+    f = stored(fact(spark, tables_dir)[0])
     ranked = feature_importance(train_failure_model(f, TRAIN_BEFORE))
     rows = [(name, float(abs(c)), float(c), i + 1) for i, (name, c) in enumerate(ranked)]
     return spark.createDataFrame(rows, "feature string, importance double, coefficient double, rank int")

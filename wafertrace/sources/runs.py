@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wafertrace.functions.membership import mark_possible_members
+
 RUN_ID = "run_id"
 RUN_TIME = "run_time"
 LABEL = "pass_fail"
@@ -23,8 +25,6 @@ _NUMBERED = re.compile(r"^s?(\d+)$")
 
 # Up to this many kept columns, runs are de-duplicated by a plain aggregation.
 NARROW_COLUMNS = 32
-# Largest set of repeated run ids that is broadcast (8 bytes each: 16 MB).
-BROADCAST_KEY_LIMIT = 2_000_000
 
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
@@ -56,20 +56,9 @@ def distinct_runs(df: DataFrame, columns: Sequence[str] | None = None, key: Sequ
     narrow = len(cols) - len(keys) <= NARROW_COLUMNS
     if narrow:
         return df.select(*cols).dropDuplicates(keys)
-    # Wide rows: find the repeated run ids first (a shuffle of ids only).  When
-    # that set is small enough to broadcast, runs delivered once stay where they
-    # are and only the repeated rows are collapsed; otherwise every row is
-    # de-duplicated by a shuffle on the run id.  Either way the aggregation is
-    # partial on the map side, so a run delivered very many times is merged
-    # before it moves.
-    repeated_ids = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(*keys)
-    n_repeated = repeated_ids.count()
-    rows = df.select(*cols)
-    if n_repeated == 0:
-        return rows
-    if n_repeated <= BROADCAST_KEY_LIMIT:
-        ids = F.broadcast(repeated_ids)
-        once = rows.join(ids, keys, "left_anti")
-        collapsed = rows.join(ids, keys, "left_semi").dropDuplicates(keys)
-        return once.unionByName(collapsed)
-    return rows.dropDuplicates(keys)
+    # Wide rows: runs whose id was surely delivered once stay where they are, and only the
+    # others are collapsed by a shuffle.
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    marked = mark_possible_members(df.select(*cols), repeated, keys, "_again")
+    once = marked.where(~F.col("_again")).select(*cols)
+    return once.unionByName(marked.where("_again").select(*cols).dropDuplicates(keys))
