@@ -123,7 +123,7 @@ def test_sql_report_and_chart_data(spark, sf001):
     expected = run_sql(sf001, Q.MONTHLY_FAILURE_RATE_SQL)
     assert [m["failure_rate_pct"] for m in monthly] == [pytest.approx(x) for x in expected["failure_rate_pct"]]
     chart = spark_rows(J.chart_data_report(spark, sf001))
-    assert set(chart["chart"]) == {"sensor_trend_by_outcome", "sensor_correlation_with_failure", "failure_timeline", "data_quality_summary"}
+    assert set(chart["chart"]) == {"sensor_trend_by_outcome", "sensor_outcome_correlation", "failure_timeline", "quality_by_category"}
 
 
 def test_export_etl_keeps_valid_readings_and_fills_the_rest(spark, sf001):

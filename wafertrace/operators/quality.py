@@ -173,10 +173,10 @@ def freshness_gaps(
 
 
 # Free-text actions of the quality log, in this library's own words.
-ACTION_DUPLICATES = "kept: runs that share a time are distinct runs"
-ACTION_NULLS = "filled by time interpolation, then forward and backward fill"
-ACTION_OUTLIERS = "flagged and kept: extreme readings can matter for failure analysis"
-ACTION_GAPS_PREFIX = "largest gap: "
+ACTION_DUPLICATES = "none: the run id orders runs of one second"
+ACTION_NULLS = "the fact table holds an estimate from the neighbouring runs"
+ACTION_OUTLIERS = "none: the fact table holds the reading as it came"
+ACTION_GAPS_PREFIX = "no runs for up to "
 
 QUALITY_LOG_COLUMNS = ("check", "severity", "count", "action")
 

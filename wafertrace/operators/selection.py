@@ -75,12 +75,6 @@ def select_sensors(
     )
 
 
-def chosen_sensors(selected: DataFrame) -> list[ChosenSensor]:
-    """Bring the (at most ``n_sensors``) chosen sensors to the driver, in rank order."""
-    rows = selected.select("rank", "sensor_id", "source_column").orderBy("rank").collect()
-    return [ChosenSensor(int(r["rank"]), r["sensor_id"], r["source_column"]) for r in rows]
-
-
 def materialize_selection(selected: DataFrame) -> tuple[DataFrame, list[ChosenSensor]]:
     """Run the selection once: its (at most ``n_sensors``) rows as a local table.
 
@@ -130,15 +124,13 @@ def outcome_counts(df: DataFrame, passed_col: str = "passed") -> DataFrame:
 
 
 def selection_rule_text(n_sensors: int, max_missing: float, total_sensors: int | None = None) -> str:
-    among = f" among {total_sensors} raw sensors" if total_sensors else ""
-    return (
-        f"missing share below {max_missing:.0%}{among}, then highest variance; "
-        f"top {n_sensors} sensors kept"
-    )
+    """The rule that chose the sensors, with its parameters."""
+    of = f" of {total_sensors}" if total_sensors else ""
+    return f"the {n_sensors} sensors{of} that vary most, if under {max_missing:.0%} of their readings are missing"
 
 
 # Text stored with every sensor: the raw sensors carry numbers, not names.
-ANONYMOUS_NOTE = "sensor identities are anonymous in the source data; only the column number is known"
+ANONYMOUS_NOTE = "anonymous: what this sensor measures is not recorded, only its column"
 
 
 def dim_sensor(
