@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,29 +23,52 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wafertrace.llm.id_coder import decode_block, encode_block
-from wafertrace.llm.shared import CACHED_WORDS, read_table, stored
+from wafertrace.llm.shared import read_table, stored
 
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 20
 END_OF_TEXT = 2
+#: Words whose ids a worker keeps before it starts anew (about 100 MB).
+ENCODED_WORDS = 500_000
+
+
+#: A word of lower-case Latin letters (UTF-8), then ASCII marks.
+PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
+
+
+def byte_letters() -> dict[int, int]:
+    """Byte-level tokenizers spell a byte as the character of that number, or as 256, 257, ... if it has no visible one."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
 
 
 class WordIds(dict):
     """Word (bytes) -> its ids as packed 32-bit integers, encoded once for each word a worker meets.
 
-    For tokenizers that drop white space and ignore case: there, a text's ids are those
-    of its words in turn, and ASCII capitals can be lowered first.  A text that may hold
-    a special token is encoded whole.
+    For byte-level tokenizers that drop white space, ignore case and part letters from
+    marks: there, a text's ids are those of its words in turn, ASCII capitals can be
+    lowered first, and a plain word needs none of the tokenizer's preparation.  A text
+    that may hold a special token is encoded whole.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= ENCODED_WORDS:
             self.clear()
-        ids = self[word] = self.encode(word)
+        plain = PLAIN_WORD.fullmatch(word)
+        if plain and plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        elif plain:
+            spelled = word.decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        else:
+            ids = self.encode(word)
+        self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
