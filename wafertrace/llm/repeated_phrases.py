@@ -226,9 +226,11 @@ def without_repeated_phrases(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     place = F.struct("doc_id", "first", "key", "windows")
     contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("at"))
-    anchors = contents.groupBy("anchor").agg(F.sum("copies").alias("n"), (F.count(F.lit(1)) > SHARD_SEGMENTS).alias("many"))
-    wanted = stored(contents.join(anchors.where("n > 1"), "anchor").select("anchor", "content", "at", "many"))
-    asked = wanted.groupBy(F.col("at.key").alias("key"))
+    anchors = contents.groupBy("anchor").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("different"))
+    many = (F.col("different") > SHARD_SEGMENTS).alias("many")
+    wanted = stored(contents.join(anchors.where("n > 1"), "anchor").select("anchor", "content", "at", "different", many))
+    # Copies of one segment need no comparison: no two windows of a segment are equal.
+    asked = wanted.where("different > 1").groupBy(F.col("at.key").alias("key"))
     asked = asked.agg(F.collect_list(F.struct("anchor", "content", "at.first", "at.windows", "many")).alias("wanted"))
     parts = rows.join(asked, "key").select("doc_id", "wanted", "text")
     parts = stored(parts.mapInArrow(bring, f"doc_id {kind}, anchor long, content long, first int, many boolean, part binary"))
