@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wafertrace.llm.shared import WordHashes, free_name, gram_hashes, read_table, texts
+from wafertrace.llm.shared import WordHashes, gram_hashes, read_table, texts
 
 SEED_WORDS = 3
 #: Items of fewer words are too short to tell a copy from chance; they match nothing.
@@ -190,7 +190,6 @@ def contaminated_passages(
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
     """``docs`` without the documents that copy a test item; null texts stay."""
-    whole = free_name(docs, "_text")
     for items in item_blocks(docs, benchmark, item_id, item, text):
 
         def keep(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
@@ -198,11 +197,11 @@ def without_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "te
             for batch in batches:
                 clean = [
                     all(m[1] < MIN_SIMILARITY for m in items.matches(cache.of(plain_words(value))))
-                    for value in texts(batch, whole)
+                    for value in texts(batch, text)
                 ]
-                yield batch.filter(pa.array(clean, pa.bool_())).drop_columns([whole])
+                yield batch.filter(pa.array(clean, pa.bool_()))
 
-        docs = docs.withColumn(whole, F.col(text)).mapInArrow(keep, docs.schema)
+        docs = docs.mapInArrow(keep, docs.schema)
     return docs
 
 

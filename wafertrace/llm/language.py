@@ -151,12 +151,12 @@ def predict(docs: DataFrame, net: ByteNetwork, text: str = "text") -> DataFrame:
     language, gets ``und`` and score 0.  Columns of ``docs`` with these names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    whole, lettered = free_name(docs, "_text"), free_name(docs, "_letters")
+    lettered = free_name(docs, "_letters")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages, scores = [], []
-            for value, letters in zip(texts(batch, whole), batch.column(lettered).to_pylist(), strict=True):
+            for value, letters in zip(texts(batch, text), batch.column(lettered).to_pylist(), strict=True):
                 if not letters or not net.languages:
                     languages.append(UNKNOWN)
                     scores.append(0.0)
@@ -168,7 +168,7 @@ def predict(docs: DataFrame, net: ByteNetwork, text: str = "text") -> DataFrame:
             columns = [batch.column(c) for c in kept]
             yield pa.record_batch([*columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], [*kept, "lang_pred", "score"])
 
-    rows = docs.select(*kept, F.col(text).alias(whole), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias(lettered))
+    rows = docs.select(*kept, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias(lettered))
     schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
     return rows.mapInArrow(apply, schema)
 
@@ -181,8 +181,9 @@ def in_known_language(docs: DataFrame, text: str = "text", language: str = "lang
     net = train(*labelled_windows(docs, text, language))
     if not net.languages:
         return docs
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text).alias("text"))
-    return predict(rows, net).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    names = [f"c{i}" for i in range(len(docs.columns))]  # none of them is a column that the prediction adds
+    found = predict(docs.toDF(*names), net, names[docs.columns.index(text)])
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*names).toDF(*docs.columns)
 
 
 def text_probabilities(net: ByteNetwork, value: bytes) -> np.ndarray:

@@ -66,14 +66,13 @@ def with_signature(docs: DataFrame, text: str, node: str, signature: str | None)
     """Add ``node``, a hash of the document's n-gram set (null without words), and its band hashes."""
     bands, rows = banding()
     factors = np.random.default_rng(5).integers(0, 2**63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
-    whole = free_name(docs, "_text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordHashes()
         for batch in batches:
-            sets = [shingles(cache, value) for value in texts(batch, whole)]
+            sets = [shingles(cache, value) for value in texts(batch, text)]
             nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets]
-            batch = batch.drop_columns([whole]).append_column(node, pa.array(nodes, pa.int64()))
+            batch = batch.append_column(node, pa.array(nodes, pa.int64()))
             if signature:
                 keys = [band_hashes(s, factors, bands) if len(s) else None for s in sets]
                 batch = batch.append_column(signature, pa.array(keys, pa.list_(pa.int64())))
@@ -82,7 +81,7 @@ def with_signature(docs: DataFrame, text: str, node: str, signature: str | None)
     fields = [*docs.schema.fields, StructField(node, LongType())]
     if signature:
         fields.append(StructField(signature, ArrayType(LongType())))
-    return docs.withColumn(whole, F.col(text)).mapInArrow(sign, StructType(fields))
+    return docs.mapInArrow(sign, StructType(fields))
 
 
 def candidate_groups(nodes: DataFrame) -> DataFrame:

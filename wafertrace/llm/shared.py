@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wafertrace.session import ensure_checkpoint_dir
 
-#: Words kept in a worker's hash cache before it starts anew (about 100 MB).
-CACHED_WORDS = 1_000_000
+#: Words kept in a worker's hash cache before it starts anew (about 50 MB).
+CACHED_WORDS = 250_000
 
 
 def stored(df: DataFrame) -> DataFrame:
