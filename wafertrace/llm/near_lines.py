@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wafertrace.functions.membership import mark_possible_members
 from wafertrace.llm.shared import read_table, stored
 
 #: Shorter lines are only removed if they are equal to an earlier one.
@@ -66,7 +67,9 @@ def near_earlier_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     hashes = start.select("line", F.explode(F.expr(f"transform({ALL_PIECES}, x -> x.g)")).alias("g"))
     shared = stored(shared_variants(hashes))
     near = stored(hashes.join(shared, "g", "left_semi").select("line").distinct())
-    found = start.join(near, "line", "left_semi").dropDuplicates(["line"])
+    # Texts are long: those that surely share nothing are dropped before any is moved.
+    found = mark_possible_members(start, near, ["line"], "possible").where("possible")
+    found = found.select(*start.columns).join(near, "line", "left_semi").dropDuplicates(["line"])
     # A pair's lengths differ by one letter at most, so strings of SHORT + 1 letters go both ways.
     short = lines.select(F.lit(0).cast("long").alias("g"), F.lit("").alias("s"), "line", F.lit(0).alias("n")).limit(0)
     while not found.isEmpty():
