@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from corpus import documents, pairs, white_words, words
 
 from wafertrace.llm.components import components
@@ -72,3 +73,18 @@ def test_edited_benchmark_copies_are_found_and_clean_documents_stay(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, _ in pairs(docs) if i not in (900, 901))
     assert contaminated_passages(docs, benchmark.limit(0)).count() == 0
     assert contaminated_passages(docs.limit(0), benchmark).count() == 0
+
+
+@pytest.mark.parametrize("every", [3, 5])
+@pytest.mark.parametrize("verbatim_copies", [0, 1])
+def test_copies_with_many_replaced_words_are_found(spark, every, verbatim_copies):
+    rng = random.Random(11)
+    item = words(rng, 41)
+    edited = [f"new{i}" if i % every == every - 1 else w for i, w in enumerate(item)]
+    extra = [(900, " ".join([*words(rng, 30), *edited, *words(rng, 30)]), None, None, 0)]
+    extra += [(901, " ".join(item), None, None, 0)] * verbatim_copies
+    docs = documents(spark, extra)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    copies = {900, 901} if verbatim_copies else {900}
+    assert {r.doc_id for r in contaminated_passages(docs, benchmark).collect()} == copies
+    assert {i for i, _ in pairs(docs)} - {r.doc_id for r in without_contamination(docs, benchmark).collect()} == copies

@@ -1,8 +1,9 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-Each test item is looked for through its rarest runs of three words, counted over the
-whole corpus.  Where a document holds such a seed, the words around it are aligned with
-the item, so copies with replaced, added or missing words still score high.  The test
+Each test item is looked for through all its runs of three words, also with a word or two
+between them.  Where a document holds such a seed and enough of the item's words around it,
+these words are aligned with the item, so copies with replaced, added or missing words
+still score high.  The test
 items are the query set: they go to the tasks in blocks of bounded size, and every block
 meets every document without moving any text.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wafertrace.llm.shared import WordHashes, gram_hashes, read_table, texts
+from wafertrace.llm.shared import STEP, WordHashes, read_table, texts
 
-SEED_WORDS = 3
+#: A seed is three words in order that lie within so many words of an item, and of a document.  Whatever
+#: the edits, an alignment that reaches MIN_SIMILARITY holds one: with fewer matches that close, the
+#: words between them cost too much.
+ITEM_SPAN, DOCUMENT_SPAN = 4, 5
+#: Bits of a seed's hash that tell at once that most runs of a document are no seeds.
+MARK_BITS = 20
 #: Items of fewer words are too short to tell a copy from chance; they match nothing.
 MIN_ITEM_WORDS = 8
 #: Alignment scores, and the share of an item's full score that makes a document contaminated.
@@ -37,61 +44,75 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.decode().lower().encode().translate(PLAIN).split()
 
 
+def seed_hashes(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Hashes [choice, place] of the word at each place and two later ones, for each choice within ``span`` words."""
+    n = len(hashes)
+    padded = np.concatenate([hashes, np.zeros(span - 1, np.uint64)])
+    second = padded * np.uint64(STEP)
+    first = second[:n] * np.uint64(STEP)
+    return np.stack([first + second[i : i + n] + padded[j : j + n] for i, j in combinations(range(1, span), 2)])
+
+
 @dataclass
 class Items:
-    """A block of test items: ids, word hashes, and where each seed stands in which item."""
+    """A block of test items: ids, word hashes in order and as sets, and where each seed stands in which item."""
 
     ids: list
     words: list[np.ndarray]
+    known: list[frozenset[int]]
     seeds: np.ndarray
+    marks: np.ndarray
     places: list[list[tuple[int, int]]]
 
     @classmethod
-    def of(cls, ids: list, words: list[np.ndarray], wanted: dict[int, int] | None = None) -> Items:
-        """All seeds of the items, or the rarest half of each item by the counts in ``wanted``."""
+    def of(cls, ids: list, words: list[np.ndarray]) -> Items:
         places = defaultdict(list)
         for i, hashes in enumerate(words):
-            grams = gram_hashes(hashes, SEED_WORDS).tolist()
-            if wanted is None:
-                limit = None
-            else:
-                counts = [wanted.get(g, 0) for g in grams]
-                limit = sorted(counts)[len(counts) // 2]
-            for at, gram in enumerate(grams):
-                if limit is None or counts[at] <= limit:
-                    places[gram].append((i, at))
+            for choice in seed_hashes(hashes, ITEM_SPAN).tolist():
+                for at, seed in enumerate(choice):
+                    places[seed].append((i, at))
         seeds = np.array(sorted(places), np.uint64)
-        return cls(ids, words, seeds, [places[g] for g in seeds.tolist()])
+        marks = np.zeros(1 << MARK_BITS, bool)
+        marks[seeds >> np.uint64(64 - MARK_BITS)] = True
+        return cls(ids, words, [frozenset(w.tolist()) for w in words], seeds, marks, [places[s] for s in seeds.tolist()])
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where a document's words hold a seed, and which one."""
-        grams = gram_hashes(hashes, SEED_WORDS)
-        if not len(grams) or not len(self.seeds):
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        which = np.searchsorted(self.seeds, grams).clip(max=len(self.seeds) - 1)
-        at = np.flatnonzero(self.seeds[which] == grams)
-        return at, which[at]
-
-    def matches(self, hashes: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
-        """(item, similarity, first word, end word) of each item that the document holds a copy of."""
+        found = seed_hashes(hashes, DOCUMENT_SPAN).ravel()
+        at = np.flatnonzero(self.marks[found >> np.uint64(64 - MARK_BITS)])
+        if not len(at):
+            return at, at
+        which = np.searchsorted(self.seeds, found[at]).clip(max=len(self.seeds) - 1)
+        same = self.seeds[which] == found[at]
+        return at[same] % len(hashes), which[same]
+
+    def matches(self, hashes: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
+        """(item, similarity, first word, end word) of each item that the document copies with that similarity or more."""
         starts = defaultdict(set)
         for at, which in zip(*map(np.ndarray.tolist, self.hits(hashes)), strict=True):
             for item, offset in self.places[which]:
                 starts[item].add(at - offset)
+        document = hashes.tolist() if starts else []
         for item, found in starts.items():
-            words = self.words[item]
+            words, known = self.words[item], self.known[item]
             n, best = len(words), (0.0, 0, 0)
+            added = int(MATCH * n * (1 - least) / GAP)  # more words than that between the item's cost too much
             ordered = sorted(found)
             region = [ordered[0], ordered[0]]
             for start in [*ordered[1:], None]:
                 if start is not None and start - region[1] <= n:
                     region[1] = start
                     continue
-                first = max(0, region[0] - n // 4 - 2)
-                score, begin, end = align(words, hashes[first : region[1] + n + n // 4 + 2])
-                best = max(best, (score / (MATCH * n), first + begin, first + end))
+                first = max(0, region[0] - added)
+                last = region[1] + n + added
+                # The score cannot be reached if too many of the item's words are nowhere in the passage.
+                missing = len(known) - len(known.intersection(document[first:last]))
+                if (n - missing) / n >= least:
+                    score, begin, end = align(words, hashes[first:last])
+                    best = max(best, (score / (MATCH * n), first + begin, first + end))
                 region = [start, start]
-            yield item, *best
+            if best[0] >= least:
+                yield item, *best
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -117,8 +138,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def item_blocks(docs: DataFrame, benchmark: DataFrame, item_id: str, item: str, text: str) -> Iterator[Items]:
-    """The test items in blocks, each with the seeds that are rarest among all documents."""
+def item_blocks(benchmark: DataFrame, item_id: str, item: str) -> Iterator[Items]:
+    """The test items in blocks of bounded size."""
     items = benchmark.where(F.col(item).isNotNull()).select(F.col(item_id).alias("id"), F.col(item).alias("text")).distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
@@ -129,23 +150,7 @@ def item_blocks(docs: DataFrame, benchmark: DataFrame, item_id: str, item: str,
         long = [i for i, w in enumerate(words) if len(w) >= MIN_ITEM_WORDS]
         if not long:
             continue
-        ids, words = [rows[i].id for i in long], [words[i] for i in long]
-        yield Items.of(ids, words, seed_counts(docs, Items.of(ids, words), text))
-
-
-def seed_counts(docs: DataFrame, items: Items, text: str) -> dict[int, int]:
-    """In how many documents each seed of a block occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, total = WordHashes(), np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for value in texts(batch, "text"):
-                total[np.unique(items.hits(cache.of(plain_words(value)))[1])] += 1
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"seed": pa.array(seen, pa.int64()), "n": pa.array(total[seen])})
-
-    sums = docs.select(F.col(text).alias("text")).mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {int(items.seeds[r.seed]): r.n for r in sums.collect()}
+        yield Items.of([rows[i].id for i in long], [words[i] for i in long])
 
 
 def contaminated_passages(
@@ -165,7 +170,7 @@ def contaminated_passages(
     kinds = docs.schema[doc_id].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, similarity double, first_word long, end_word long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for items in item_blocks(docs, benchmark, item_id, item, text):
+    for items in item_blocks(benchmark, item_id, item):
 
         def search(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             cache = WordHashes()
@@ -173,8 +178,7 @@ def contaminated_passages(
                 rows = [
                     (row, items.ids[i], *rest)
                     for row, value in enumerate(texts(batch, "text"))
-                    for i, *rest in items.matches(cache.of(plain_words(value)))
-                    if rest[0] >= least
+                    for i, *rest in items.matches(cache.of(plain_words(value)), least)
                 ]
                 at, *columns = zip(*rows, strict=True) if rows else [()] * 5
                 kinds = [out.field(i).type for i in range(1, 5)]
@@ -190,15 +194,12 @@ def contaminated_passages(
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
     """``docs`` without the documents that copy a test item; null texts stay."""
-    for items in item_blocks(docs, benchmark, item_id, item, text):
+    for items in item_blocks(benchmark, item_id, item):
 
         def keep(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             cache = WordHashes()
             for batch in batches:
-                clean = [
-                    all(m[1] < MIN_SIMILARITY for m in items.matches(cache.of(plain_words(value))))
-                    for value in texts(batch, text)
-                ]
+                clean = [not any(True for _ in items.matches(cache.of(plain_words(value)), MIN_SIMILARITY)) for value in texts(batch, text)]
                 yield batch.filter(pa.array(clean, pa.bool_()))
 
         docs = docs.mapInArrow(keep, docs.schema)
