@@ -88,3 +88,17 @@ def test_copies_with_many_replaced_words_are_found(spark, every, verbatim_copies
     copies = {900, 901} if verbatim_copies else {900}
     assert {r.doc_id for r in contaminated_passages(docs, benchmark).collect()} == copies
     assert {i for i, _ in pairs(docs)} - {r.doc_id for r in without_contamination(docs, benchmark).collect()} == copies
+
+
+def test_short_benchmark_items_match_as_whole_word_runs(spark):
+    extra = [
+        (900, "So: who wrote this long book? And who wrote this long book", None, None, 0),
+        (901, "who wrote this very long book", None, None, 0),
+        (902, "this long bookshelf", None, None, 0),
+        (903, "This long book", None, None, 0),
+    ]
+    docs = documents(spark, extra)
+    benchmark = spark.createDataFrame([(1, "Who wrote this long book?"), (2, "this long book")], "item_id long, text string")
+    found = sorted(tuple(r) for r in contaminated_passages(docs, benchmark).collect())
+    assert found == [(900, 1, 1.0, 1, 6), (900, 2, 1.0, 3, 6), (903, 2, 1.0, 0, 3)]
+    assert {i for i, _ in pairs(docs)} - {r.doc_id for r in without_contamination(docs, benchmark).collect()} == {900, 903}

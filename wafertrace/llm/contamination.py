@@ -30,7 +30,9 @@ ITEM_SPAN, DOCUMENT_SPAN = 4, 5
 #: Bits of a seed's hash that tell at once that most runs of a document are no seeds.
 MARK_BITS = 20
 #: Items of fewer words are too short to tell a copy from chance; they match nothing.
-MIN_ITEM_WORDS = 8
+MIN_ITEM_WORDS = 3
+#: Items of fewer words only match as they are, as one whole run of words.
+MIN_EDITED_WORDS = 8
 #: Alignment scores, and the share of an item's full score that makes a document contaminated.
 MATCH, MISMATCH, GAP = 2, 1, 1
 MIN_SIMILARITY = 0.5
@@ -96,6 +98,11 @@ class Items:
         for item, found in starts.items():
             words, known = self.words[item], self.known[item]
             n, best = len(words), (0.0, 0, 0)
+            if n < MIN_EDITED_WORDS:
+                whole = [start for start in found if start >= 0 and np.array_equal(hashes[start : start + n], words)]
+                if whole:
+                    yield item, 1.0, min(whole), min(whole) + n
+                continue
             added = int(MATCH * n * (1 - least) / GAP)  # more words than that between the item's cost too much
             ordered = sorted(found)
             region = [ordered[0], ordered[0]]
