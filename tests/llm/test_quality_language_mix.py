@@ -62,6 +62,17 @@ def test_texts_without_letters_have_no_language(spark):
     assert language.in_known_language(unlabelled).count() == unlabelled.count()
 
 
+def test_texts_in_a_language_that_was_not_learned_are_dropped(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem."
+    long = docs.where(F.length("text") > 500).orderBy("doc_id").limit(40).select(-F.col("doc_id") - 10, "text", F.lit(None).cast("string"))
+    mixed = docs.union(long).union(spark.createDataFrame([(-1, polish, None)], docs.schema))
+    kept = {r.doc_id for r in language.in_known_language(mixed).collect()}
+    lettered = {r.doc_id for r in docs.where(F.col("text").rlike(r"\p{L}")).collect()}
+    assert -1 not in kept and lettered <= kept
+    assert sum(i < -1 for i in kept) >= 38
+
+
 def targets(sizes: dict) -> dict:
     """Share all words by weight 1, 2, 3, ...; stop sources at three times their size and share again."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))

@@ -26,8 +26,10 @@ FILTERS = 16
 SAMPLED_WINDOWS = 2_000
 EPOCHS = 8
 BATCH = 64
-#: A text whose best language is less likely than this is in none of them.
+#: A labelled text whose best language is less likely than this is in none of them.
 MIN_SCORE = 0.3
+#: A text without a label must score as high as all but this share of labelled windows that were held out.
+LOW_SHARE = 0.005
 #: What a text without letters is called.
 UNKNOWN = "und"
 
@@ -173,17 +175,33 @@ def predict(docs: DataFrame, net: ByteNetwork, text: str = "text") -> DataFrame:
     return rows.mapInArrow(apply, schema)
 
 
+def train_with_limit(windows: list[bytes], labels: list[str]) -> tuple[ByteNetwork, float]:
+    """A network, and the score that nearly all texts in its languages reach.
+
+    ``labels`` are in order.  Every fifth window of a language is held out for the limit.
+    """
+    place = np.arange(len(labels)) - np.searchsorted(labels, labels)
+    held_out = (place % 5 == 4).tolist()
+    net = train(*([x for x, h in zip(part, held_out, strict=True) if not h] for part in (windows, labels)))
+    scores = [text_probabilities(net, w).max() for w, h in zip(windows, held_out, strict=True) if h]
+    # Averages over windows may round below the probabilities themselves.
+    return net, float(np.quantile(scores, LOW_SHARE)) - 1e-6 if scores else 0.0
+
+
 def in_known_language(docs: DataFrame, text: str = "text", language: str = "lang", least: float = MIN_SCORE) -> DataFrame:
     """``docs`` without the texts that have no letters or look like none of the labelled languages.
 
     The network learns from the documents' own labels; without any label, all documents stay.
+    Texts that mix labelled languages score low as well, so a label counts for a text.  With a
+    single language there is nothing to tell others from, and all texts with letters stay.
     """
-    net = train(*labelled_windows(docs, text, language))
+    net, limit = train_with_limit(*labelled_windows(docs, text, language))
     if not net.languages:
         return docs
     names = [f"c{i}" for i in range(len(docs.columns))]  # none of them is a column that the prediction adds
     found = predict(docs.toDF(*names), net, names[docs.columns.index(text)])
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*names).toDF(*docs.columns)
+    needed = F.when(F.col(names[docs.columns.index(language)]).isNull(), max(limit, least)).otherwise(least)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= needed)).select(*names).toDF(*docs.columns)
 
 
 def text_probabilities(net: ByteNetwork, value: bytes) -> np.ndarray:
