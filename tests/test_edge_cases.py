@@ -11,6 +11,7 @@ from wafertrace.functions.columns import passed_flag
 from wafertrace.operators import quality as Q
 from wafertrace.operators import sequence as S
 from wafertrace.operators.profile import sensor_stats
+from wafertrace.operators.quantiles import exact_quantiles
 from wafertrace.operators.selection import select_sensors
 from wafertrace.plans import analytics as A
 from wafertrace.plans import jobs as J
@@ -87,14 +88,15 @@ def test_duplicates_and_gaps(spark):
     assert text == "28 days 01:02:03"
 
 
-@pytest.mark.parametrize("limit", [None, 0])
-def test_quartiles_and_fences(spark, limit):
+@pytest.mark.parametrize("in_order", [100_000, 0])
+def test_quartiles_and_fences(spark, monkeypatch, in_order):
+    monkeypatch.setattr(exact_quantiles, "__defaults__", (in_order,))
     readings = spark.createDataFrame(
         [(i, v) for i, v in enumerate([1.0, 2.0, 3.0, 10.0, None])], "run_id long, sensor_01 double"
     )
-    b = Q.iqr_bounds(readings, ["sensor_01"], ["run_id"], in_memory_limit=limit).collect()[0]
+    b = Q.iqr_bounds(readings, ["sensor_01"]).collect()[0]
     assert (b["q1"], b["q3"], b["lo"], b["hi"]) == (1.75, 4.75, -7.25, 13.75)
-    assert Q.outlier_counts(readings, ["sensor_01"], Q.iqr_bounds(readings, ["sensor_01"], ["run_id"])).collect()[0][1] == 0
+    assert Q.outlier_counts(readings, ["sensor_01"], Q.iqr_bounds(readings, ["sensor_01"])).collect()[0][1] == 0
 
 
 @pytest.mark.parametrize(
@@ -103,7 +105,7 @@ def test_quartiles_and_fences(spark, limit):
 )
 def test_outlier_fences_are_strict(spark, values, expected):
     readings = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "run_id long, sensor_01 double")
-    bounds = Q.iqr_bounds(readings, ["sensor_01"], ["run_id"])
+    bounds = Q.iqr_bounds(readings, ["sensor_01"])
     assert Q.outlier_counts(readings, ["sensor_01"], bounds).collect()[0]["outlier_count"] == expected
 
 
@@ -113,7 +115,7 @@ def test_clean_data_gives_empty_log_with_schema(spark):
     from wafertrace.operators.selection import ChosenSensor
 
     chosen = [ChosenSensor(1, "sensor_01", "s0")]
-    bounds = Q.iqr_bounds(readings, ["sensor_01"], ["run_id"])
+    bounds = Q.iqr_bounds(readings, ["sensor_01"])
     log = Q.quality_log(
         Q.duplicate_timestamps(readings, time_col="timestamp"),
         Q.null_counts(readings, chosen),
@@ -134,8 +136,9 @@ def _ordered_frame(spark, values, times=None):
 def test_rolling_mean_and_change(spark, buckets):
     df = _ordered_frame(spark, list(range(1, 13)))
     b = S.time_buckets(df, "timestamp", ["run_id"], num_buckets=buckets)
-    filled = S.fill_bucketed(b, S.bucket_summary(b, ["run_id"], ["x"]), ["run_id"], ["x"], "all")
-    rows = S.rolling_features(filled, ["run_id"], ["x"], 10).orderBy("run_id").collect()
+    summary = S.bucket_summary(b, ["run_id"], ["x"])
+    filled = S.fill_bucketed(b, summary, ["run_id"], ["x"], "all")
+    rows = S.rolling_features(filled, S.rows_before(b, summary, ["run_id"], ["x"], 9), ["run_id"], ["x"], 10).orderBy("run_id").collect()
     assert [r["x_roll_mean_10"] for r in rows] == [1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5, 5.5, 6.5, 7.5]
     assert [r["x_rate_of_change"] for r in rows] == [None] + [1.0] * 11
 

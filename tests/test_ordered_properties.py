@@ -98,7 +98,7 @@ def test_fills_match_rules_for_any_bucket_count(spark, seed):
             want = dict(zip(ids, exp))
             assert all(_close(got[k], want[k]) for k in ids), (method, buckets, got, want)
         filled = S.fill_bucketed(b, summary, ["run_id"], ["x"], "all")
-        feats = {r["run_id"]: r for r in S.rolling_features(filled, ["run_id"], ["x"], 3).collect()}
+        feats = {r["run_id"]: r for r in S.rolling_features(filled, S.rows_before(b, summary, ["run_id"], ["x"], 2), ["run_id"], ["x"], 3).collect()}
         assert all(_close(feats[k]["x_roll_mean_3"], w) for k, w in zip(ids, exp_roll))
         assert all(_close(feats[k]["x_rate_of_change"], w) for k, w in zip(ids, exp_rate))
         pos = {r["run_id"]: r["position"] for r in S.with_position(b, [S.TU, "run_id"]).collect()}
@@ -131,21 +131,19 @@ def test_hot_timestamp_is_split_across_buckets(spark):
     assert hot_buckets >= 2
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_ranked_quantiles_equal_linear_percentiles(spark, seed):
+@pytest.mark.parametrize(("seed", "in_order"), [(0, 100_000), (1, 5), (2, 1), (3, 0)])
+def test_exact_quantiles_equal_linear_percentiles(spark, monkeypatch, seed, in_order):
+    """Also where ranges are split until every rank falls on a pivot, and where half of the values are equal."""
+    monkeypatch.setattr(QN, "PIVOT_ACCURACY", 10)
+    monkeypatch.setattr(QN, "PIVOT_DISTANCE", 0.1)
     rnd = random.Random(seed)
-    rows = []
-    for g in ("a", "b", "c"):
-        for i in range(rnd.randint(1, 60)):
-            rows.append((g, i, None if rnd.random() < 0.1 else float(rnd.choice([rnd.randint(-5, 5), rnd.random()]))))
-    df = spark.createDataFrame(rows, "g string, k long, v double")
-    probs = (0.25, 0.5, 0.75)
-    exact = {r["g"]: r for r in QN.exact_quantiles(df, "g", "v", probs, ["k"], in_memory_limit=0, rows_per_bucket=7).collect()}
-    builtin = {r["g"]: r for r in QN.exact_quantiles(df, "g", "v", probs, ["k"]).collect()}
-    for g in exact:
-        vals = sorted(v for gg, _, v in rows if gg == g and v is not None)
+    groups = {g: [rnd.choice([7.0, float(rnd.randint(-5, 5)), rnd.random()]) for _ in range(n)] for g, n in (("a", 1), ("b", 2), ("c", 60), ("d", 301))}
+    rows = [(g, v) for g, values in groups.items() for v in [*values, None]] + [("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    probs = (0.0, 0.25, 0.5, 0.75, 1.0)
+    found = {r["g"]: r for r in QN.exact_quantiles(df, "g", "v", probs, values_in_order=in_order).collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert found[g]["n"] == len(values)
         for p in probs:
-            col = QN.quantile_column(p)
-            want = float(np.percentile(vals, p * 100, method="linear"))
-            assert exact[g][col] == pytest.approx(want, abs=1e-12)
-            assert builtin[g][col] == pytest.approx(want, abs=1e-12)
+            assert found[g][QN.quantile_column(p)] == pytest.approx(float(np.percentile(values, p * 100)), abs=1e-12)

@@ -30,6 +30,12 @@ def test_narrow_jobs_read_only_their_columns(spark, sf001):
     assert any("run_id" in s and "pass_fail" in s for s in schemas)
 
 
+@pytest.mark.parametrize("job", [J.sensor_profile, J.sensor_missing_ratio, J.sensor_variance, J.all_sensor_outcome_correlation])
+def test_the_wide_table_is_read_once(spark, sf001, job):
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", executed(job(spark, sf001)))
+    assert sum("s0:" in s for s in schemas) == 1, schemas
+
+
 def test_fact_plan_has_no_python_and_partitioned_windows(spark, sf001):
     prep = E.prepare(J.runs_of(spark, sf001))
     plan = executed(E.fact_rows(prep))

@@ -56,10 +56,8 @@ def null_counts(readings: DataFrame, chosen: Sequence[ChosenSensor]) -> DataFram
 def iqr_bounds(
     readings: DataFrame,
     sensors: Sequence[str],
-    tie_keys: Sequence[str],
     fence_factor: float = DEFAULT_FENCE_FACTOR,
     approximate: bool = False,
-    in_memory_limit: int | None = None,
 ) -> DataFrame:
     """Quartiles and fences of each sensor's present readings.
 
@@ -68,13 +66,9 @@ def iqr_bounds(
     sketch and are readings whose rank is within n / 10000 of the target.
     Columns: sensor, q1, q3, lo = q1 - k * iqr, hi = q3 + k * iqr.
     """
-    long = long_readings(readings, sensors, tie_keys)
-    probs = (0.25, 0.75)
-    if approximate:
-        q = approx_quantiles(long, "sensor", "value", probs)
-    else:
-        kwargs = {} if in_memory_limit is None else {"in_memory_limit": in_memory_limit}
-        q = exact_quantiles(long, "sensor", "value", probs, tie_keys, **kwargs)
+    long = long_readings(readings, sensors, [])
+    quantiles = approx_quantiles if approximate else exact_quantiles
+    q = quantiles(long, "sensor", "value", (0.25, 0.75))
     q1 = F.col(quantile_column(0.25))
     q3 = F.col(quantile_column(0.75))
     iqr = q3 - q1

@@ -267,8 +267,48 @@ def _row_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(BUCKET).orderBy(F.col(TU), *[F.col(k) for k in keys])
 
 
+def rows_before(
+    bucketed: DataFrame, summary: DataFrame, keys: Sequence[str], sensors: Sequence[str], rows: int
+) -> DataFrame:
+    """One row per bucket: ``_before``, the filled readings of the ``rows`` rows just before it, nearest first.
+
+    The last rows of a bucket are filled like a bucket of their own: what lies before them in
+    their bucket joins what its summary says about earlier buckets.  The result has at most
+    ``rows`` entries per bucket, and buckets are capped.
+    """
+    backwards = Window.partitionBy(BUCKET).orderBy(F.col(TU).desc(), *[F.col(k).desc() for k in keys])
+    numbered = bucketed.select(BUCKET, TU, *keys, *sensors).withColumn("_back", F.row_number().over(backwards))
+    tails = cut_lineage(numbered.where(F.col("_back") <= rows))
+    starts = tails.groupBy(BUCKET).agg(F.min(_order_struct(keys)).alias("_start"))
+    earlier = (
+        bucketed.join(F.broadcast(starts), BUCKET)
+        .where(_order_struct(keys) < F.col("_start"))
+        .groupBy(BUCKET)
+        .agg(*[F.max(_valid_struct(s, keys)).alias(f"_earlier_{s}") for s in sensors])
+    )
+    first = F.col("_start")["t"]
+    about = summary.join(starts, BUCKET).join(earlier, BUCKET, "left").select(
+        BUCKET, "cnt", "offset", first.alias("t_first"), "t_last",
+        *[F.greatest(f"prev_{s}", f"_earlier_{s}").alias(f"prev_{s}") for s in sensors],
+        *[F.col(f"{part}_{s}") for s in sensors for part in ("next", "g", "btl")],
+        # Later buckets hold rows of the first time here only if it is the last time too.
+        *[F.when(first == F.col("t_last"), F.col(f"btl_{s}")).alias(f"btf_{s}") for s in sensors],
+    )
+    filled = fill_bucketed(tails, about, keys, sensors)
+    # A row is among those before every bucket that starts up to ``rows`` places after it.
+    place = F.col("offset") + F.col("cnt") - F.col("_back")
+    reached = filled.select(place.alias("_place"), *sensors, F.explode(F.sequence(place + 1, place + rows)).alias("offset"))
+    entry = F.struct("_place", *sensors)
+    return (
+        reached.join(summary.select(BUCKET, "offset"), "offset")
+        .groupBy(BUCKET)
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("_before"))
+    )
+
+
 def rolling_features(
     filled: DataFrame,
+    before: DataFrame,
     keys: Sequence[str],
     sensors: Sequence[str],
     window: int = 10,
@@ -276,61 +316,23 @@ def rolling_features(
     """Add ``<s>_roll_mean_<window>`` (mean of the row and the ``window - 1`` rows
     before it) and ``<s>_rate_of_change`` (value minus the previous row's value).
 
-    Rows are counted, not time.  Inside a bucket both are ordinary row windows.
-    The first ``window - 1`` rows of each bucket also need rows from earlier
-    buckets; those few rows are recomputed from the tail rows of the preceding
-    buckets (at most ``window - 1`` per bucket) and patched in with a join on a
-    table whose size is bounded by the bucket count.
-    ``filled`` must come from :func:`fill_bucketed` (it carries cnt and offset).
+    Rows are counted, not time.  ``filled`` comes from :func:`fill_bucketed`.  Both features
+    are row windows inside a bucket; what its first rows need from earlier buckets comes
+    from ``before`` (:func:`rows_before` for ``window - 1`` rows), a small broadcast table.
     """
-    look_back = window - 1
     w = _row_window(keys)
-    roll_name = {s: f"{s}_roll_mean_{window}" for s in sensors}
-    rate_name = {s: f"{s}_rate_of_change" for s in sensors}
-
-    def features(df: DataFrame) -> list[Column]:
-        cols = []
-        for s in sensors:
-            cols.append(F.avg(s).over(w.rowsBetween(-look_back, 0)).alias(roll_name[s]))
-            cols.append((F.col(s) - F.lag(s).over(w)).alias(rate_name[s]))
-        return cols
-
-    inner = filled.select("*", (F.row_number().over(w) - 1).alias("_i"), *features(filled))
-    if look_back <= 0 or not sensors:
-        return inner.drop("_i")
-    inner = cut_lineage(inner)
-
-    base_cols = [BUCKET, TU, *keys, *sensors]
-    heads = inner.where(F.col("_i") < look_back).select(*base_cols, "_i", F.lit(False).alias("_ghost"))
-    tails = inner.where(F.col("_i") >= F.col("cnt") - look_back).select(
-        *[c for c in base_cols if c != BUCKET], (F.col("offset") + F.col("_i")).alias("_pos")
-    )
-    starts = inner.where(F.col("_i") == 0).select(F.col(BUCKET), F.col("offset").alias("_start"))
-    # Each tail row is needed by the buckets that start at most look_back rows
-    # after it: at most look_back targets per tail row.
-    ghosts = (
-        tails.withColumn("_d", F.explode(F.sequence(F.lit(1), F.lit(look_back))))
-        .withColumn("_start", F.col("_pos") + F.col("_d"))
-        .join(starts, "_start")
-        .select(*base_cols, F.lit(-1).cast("int").alias("_i"), F.lit(True).alias("_ghost"))
-    )
-    patch_src = heads.unionByName(ghosts)
-    patch = (
-        patch_src.select("*", *features(patch_src))
-        .where(~F.col("_ghost"))
-        .select(
-            BUCKET,
-            "_i",
-            F.lit(True).alias("_patched"),
-            *[F.col(roll_name[s]).alias(f"_p_{roll_name[s]}") for s in sensors],
-            *[F.col(rate_name[s]).alias(f"_p_{rate_name[s]}") for s in sensors],
-        )
-    )
-    # The patch holds at most look_back rows per bucket, and buckets are capped.
-    patched = inner.join(F.broadcast(patch), [BUCKET, "_i"], "left")
-    fixed = []
+    frame = w.rowsBetween(-(window - 1), 0)
+    rows = filled.join(F.broadcast(before), BUCKET, "left").withColumn("_i", F.row_number().over(w))
+    # How many rows of the window lie in earlier buckets.
+    outside = F.slice("_before", 1, F.greatest(F.lit(window) - F.col("_i"), F.lit(0)))
+    rows = rows.withColumn("_outside", F.coalesce(outside, F.slice("_before", 1, 0)))
+    features = []
     for s in sensors:
-        for name in (roll_name[s], rate_name[s]):
-            fixed.append(F.when(F.col("_patched"), F.col(f"_p_{name}")).otherwise(F.col(name)).alias(name))
-    others = [c for c in inner.columns if c not in set(roll_name.values()) | set(rate_name.values()) | {"_i"}]
-    return patched.select(*others, *fixed)
+        present = F.filter(F.col("_outside")[s], lambda x: x.isNotNull())
+        total = F.aggregate(present, F.lit(0.0), lambda a, x: a + x)
+        shared = (F.coalesce(F.sum(s).over(frame), F.lit(0.0)) + total) / F.nullif(F.count(s).over(frame) + F.size(present), F.lit(0))
+        across = F.size("_outside") > 0
+        features.append(F.when(across, shared).otherwise(F.avg(s).over(frame)).alias(f"{s}_roll_mean_{window}"))
+        previous = F.when(F.col("_i") == 1, F.get(F.col("_before")[s], F.lit(0))).otherwise(F.lag(s).over(w))
+        features.append((F.col(s) - previous).alias(f"{s}_rate_of_change"))
+    return rows.select("*", *features).drop("_i", "_before", "_outside")

@@ -139,7 +139,7 @@ def quality_of_readings(
     dup_input = readings if len(key) == 1 else readings.withColumn("_k", F.struct(*key))
     duplicates = Q.duplicate_timestamps(dup_input, key=dup_key, time_col="timestamp")
     nulls = Q.null_counts(readings, chosen)
-    bounds = Q.iqr_bounds(readings, sensors, list(key), params.fence_factor)
+    bounds = Q.iqr_bounds(readings, sensors, params.fence_factor)
     outliers = Q.outlier_counts(readings, sensors, bounds)
     gaps = Q.freshness_gaps(readings, "timestamp", params.gap_threshold_us)
     log = Q.quality_log(duplicates, nulls, outliers, gaps)
@@ -164,10 +164,14 @@ def fact_columns(key: Sequence[str], sensors: Sequence[str], featured: Sequence[
 
 def fact_rows(prep: PreparedRuns, params: JobParams = JobParams()) -> DataFrame:
     """The fact table's rows: filled sensors, passed flag and rolling features."""
-    filled = filled_rows(prep).withColumn("passed", passed_flag("label"))
-    featured = prep.sensors[: params.n_featured]
-    feats = S.rolling_features(filled, list(prep.key), featured, params.window)
-    return feats.select(*fact_columns(prep.key, prep.sensors, featured, params.window))
+    key, featured = list(prep.key), prep.sensors[: params.n_featured]
+    columns = fact_columns(key, prep.sensors, featured, params.window)
+    if not featured:
+        return filled_rows(prep).withColumn("passed", passed_flag("label")).select(*columns)
+    summary = S.bucket_summary(prep.bucketed, key, prep.sensors)
+    filled = S.fill_bucketed(prep.bucketed, summary, key, prep.sensors).withColumn("passed", passed_flag("label"))
+    before = S.rows_before(prep.bucketed, summary, key, featured, params.window - 1)
+    return S.rolling_features(filled, before, key, featured, params.window).select(*columns)
 
 
 @dataclass

@@ -138,7 +138,7 @@ def _readings_and_bounds(spark: SparkSession, tables_dir: str, approximate: bool
     _, chosen = E.choose_sensors(runs)
     readings = E.readings_of(runs, chosen)
     sensors = [c.sensor_id for c in chosen]
-    bounds = Q.iqr_bounds(readings, sensors, ["run_id"], approximate=approximate)
+    bounds = Q.iqr_bounds(readings, sensors, approximate=approximate)
     return readings, sensors, bounds
 
 

@@ -58,7 +58,12 @@ def distinct_runs(df: DataFrame, columns: Sequence[str] | None = None, key: Sequ
         return df.select(*cols).dropDuplicates(keys)
     # Wide rows: runs whose id was surely delivered once stay where they are, and only the
     # others are collapsed by a shuffle.
-    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
-    marked = mark_possible_members(df.select(*cols), repeated, keys, "_again")
+    marked = mark_repeated(df.select(*cols), keys, "_again")
     once = marked.where(~F.col("_again")).select(*cols)
     return once.unionByName(marked.where("_again").select(*cols).dropDuplicates(keys))
+
+
+def mark_repeated(df: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the boolean ``name``: false only for runs that were surely delivered once."""
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    return mark_possible_members(df, repeated, key, name)
