@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from corpus import documents, pairs, white_words
@@ -37,6 +38,46 @@ def test_base_measures(spark):
     assert not any(r.diverges for r in divergence.language_divergence(docs.withColumn("lang", F.lit(None).cast("string"))).collect())
 
 
+def shares(counts: Counter, cells: list) -> list[float]:
+    return [counts[c] / max(sum(counts.values()), 1) for c in cells]
+
+
+def far(p: list[float], q: list[float]) -> float:
+    """Jensen-Shannon distance by its definition."""
+    parts = [x * math.log2(2 * x / (x + y)) for a, b in ((p, q), (q, p)) for x, y in zip(a, b) if x]
+    return math.sqrt(max(sum(parts) / 2, 0))
+
+
+def test_distances_match_their_definition_for_any_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "COMMON_SHARE", 0.02)
+    frequent = [("ka lo " * (i % 7) + "sun qui " * (i % 3)).strip() for i in range(40)]
+    docs = documents(spark, [(1000 + i, t, "de" if i % 4 else "fr", "s", 0) for i, t in enumerate(frequent)])
+    rows = [(r.doc_id, (r.text or "").encode(), r.lang) for r in docs.collect()]
+    words, classes = defaultdict(Counter), defaultdict(Counter)
+    for _, text, lang in rows:
+        words[lang].update(text.split())
+        classes[lang].update(int(c) for c in divergence.CLASS_OF_BYTE[list(text)] if c >= 0)
+    known = sorted(lang for lang in words if lang)
+    common = {w for lang in known for w, n in words[lang].items() if n >= 0.02 * words[lang].total()}
+    kinds, cells = [*common, None], range(len(divergence.CLASSES))
+
+    def folded(counts: Counter) -> Counter:
+        return Counter({k: counts[k] for k in common} | {None: sum(n for w, n in counts.items() if w not in common)})
+
+    want = []
+    for i, text, _ in rows:
+        of_classes = Counter(int(c) for c in divergence.CLASS_OF_BYTE[list(text)] if c >= 0)
+        both = [
+            (far(shares(of_classes, cells), shares(classes[k], cells)), far(shares(folded(Counter(text.split())), kinds), shares(folded(words[k]), kinds)))
+            for k in known
+        ]
+        want.append((i, *min(both, key=sum)))
+    for partitions in (1, 3, 16):
+        found = divergence.language_divergence(docs.repartition(partitions)).collect()
+        found = sorted((r.doc_id, r.character_distance, r.word_distance) for r in found)
+        assert found == [pytest.approx(w, abs=1e-6) for w in sorted(want)]
+
+
 def test_junk_diverges_and_prose_stays(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     rows = divergence.divergence_verdicts(spark, sf001).where("not base_failed").join(labels, "doc_id").collect()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wafertrace.llm.shared import WordHashes, gram_hashes, read_table, stored, texts
 
 #: A word is common if it makes up at least this share of its language's words.
-COMMON_SHARE = 0.004
+COMMON_SHARE = 0.002
 #: Words counted together before rare ones are dropped (bounds a task's memory).
 COUNTED_WORDS = 2_000_000
 #: Largest accepted distances, and the words from which on each of them counts.
@@ -56,12 +56,13 @@ CLASS_OF_BYTE = class_of_byte()
 CLASS_MATRIX = np.stack([CLASS_OF_BYTE == c for c in range(len(CLASSES))], axis=1).astype(np.int64)
 
 
-def common_words(docs: DataFrame, text: str, language: str) -> list[bytes]:
-    """Every word with at least COMMON_SHARE of the words of some language.
+def possible_words(docs: DataFrame, text: str, language: str) -> list[bytes]:
+    """All words with at least COMMON_SHARE of the words of some language, and a few rarer ones.
 
     Tasks report the words with half that share of what they counted.  A common
     word's unreported rest is below half its count, so the reported sum finds it.
-    At most 2 / COMMON_SHARE words pass for each language.
+    At most 2 / COMMON_SHARE words pass for each language.  Which rarer ones do depends on how
+    the documents are spread over tasks; :func:`exactly_common` leaves them out.
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,6 +173,19 @@ def references(measures: DataFrame) -> dict[str, list[np.ndarray]]:
     return {lang: [np.array(h[c], float) for c in ("classes", "common")] for lang, h in found.items()}
 
 
+def exactly_common(known: dict[str, list[np.ndarray]]) -> np.ndarray:
+    """Which of the counted words have COMMON_SHARE of the words of some language, by all its documents."""
+    common = np.any([words >= COMMON_SHARE * words.sum() for _, words in known.values()], axis=0)
+    common[-1] = False  # the last cell counts all other words
+    return common
+
+
+def without_rare(counts: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Word counts [..., word] of the common words, then of all others together."""
+    chosen = counts[..., common]
+    return np.concatenate([chosen, counts.sum(axis=-1, keepdims=True) - chosen.sum(axis=-1, keepdims=True)], axis=-1)
+
+
 def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (0 to 1) of each row of counts to a reference histogram."""
     p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -201,9 +215,11 @@ def language_divergence(
     reference.  A null or empty text has no words and does not diverge.  If no
     document has a language, nothing diverges.  Repeated ids give repeated rows.
     """
-    words = common_words(docs, text, language)
+    words = possible_words(docs, text, language)
     measures = stored(measured(docs, words, doc_id, text, language))
     known = references(measures)
+    common = exactly_common(known) if known else None
+    known = {lang: [classes, without_rare(counted, common)] for lang, (classes, counted) in known.items()}
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,6 +228,7 @@ def language_divergence(
             far = np.zeros((2, n))
             if known and n:
                 counts = [batch.column(c).flatten().to_numpy().reshape(n, -1) for c in ("classes", "common")]
+                counts[1] = without_rare(counts[1], common)
                 each = np.array([[distance(c, r) for c, r in zip(counts, ref, strict=True)] for ref in known.values()])
                 far = np.take_along_axis(each, each.sum(axis=1).argmin(axis=0)[None, None, :], axis=0)[0]
             diverges = (far[0] > limits.character_distance) & (n_words >= limits.character_words)
