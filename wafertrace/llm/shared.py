@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wafertrace.session import ensure_checkpoint_dir
 
-#: Words kept in a worker's hash cache before it starts anew (about 50 MB).
-CACHED_WORDS = 250_000
+#: Words kept in a worker's hash cache before it starts anew (about 50 MB), and the longest ones kept (in bytes).
+CACHED_WORDS, CACHED_LENGTH = 250_000, 64
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -43,9 +43,11 @@ class WordHashes(dict):
     """Word (bytes) -> 64-bit hash, computed once for each word a worker meets."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:

@@ -28,8 +28,8 @@ from wafertrace.llm.shared import read_table, stored
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 20
 END_OF_TEXT = 2
-#: Words whose ids a worker keeps before it starts anew (about 100 MB).
-ENCODED_WORDS = 500_000
+#: Words whose ids a worker keeps before it starts anew, and the longest ones kept (in bytes): about 35 MB.
+ENCODED_WORDS, ENCODED_LENGTH = 150_000, 64
 
 
 #: A word of lower-case Latin letters (UTF-8), then ASCII marks.
@@ -58,8 +58,6 @@ class WordIds(dict):
         self.letters = byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= ENCODED_WORDS:
-            self.clear()
         plain = PLAIN_WORD.fullmatch(word)
         if plain and plain[2]:
             ids = self[plain[1]] + self[plain[2]]
@@ -68,7 +66,10 @@ class WordIds(dict):
             ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         else:
             ids = self.encode(word)
-        self[word] = ids
+        if len(word) <= ENCODED_LENGTH:
+            if len(self) >= ENCODED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
