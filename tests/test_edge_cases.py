@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from wafertrace.functions import membership
 from wafertrace.functions.columns import passed_flag
 from wafertrace.operators import quality as Q
 from wafertrace.operators import sequence as S
@@ -58,6 +59,20 @@ def test_export_bad_lines_and_skipped_lines(spark):
     assert (counts["rows_loaded"], counts["rows_quarantined"]) == (2, 4)
 
 
+@pytest.mark.parametrize("bits", [64, 1 << 26])
+def test_files_with_another_header_are_read_by_their_own(spark, monkeypatch, bits):
+    """Also when the bitmap is so small that ordinary files share the bits of others."""
+    monkeypatch.setattr(membership, "BITS", bits)
+    lines = [(f"usual{i}.csv", n, text) for i in range(90) for n, text in ((1, "Time,0,1,Pass/Fail"), (2, f"2024-01-01 00:00:00,{i},5,-1"))]
+    lines += [("turned.csv", 1, "Pass/Fail,1,Time,0,7\r"), ("turned.csv", 2, "1,8,2024-01-01 00:00:00,9,3"), ("turned.csv", 3, "2024-01-01 00:00:00,1,5,-1")]
+    lines += [("headless.csv", 2, "2024-01-01 00:00:00,1,5,-1")]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string").repartition(3)
+    found = {r.file_name: (r.s0, r.s1, r.s7, r.pass_fail) for r in X.ingest(df).collect()}
+    assert found == {f"usual{i}.csv": (i, 5, None, -1) for i in range(90)} | {"turned.csv": (9, 8, 3, 1)}
+    assert [tuple(r)[:3] for r in X.bad_lines(df).collect()] == [("turned.csv", 3, "field_count")]
+    assert X.ingest(df.limit(0)).count() == 0
+
+
 def test_selection_rule(spark):
     rows = []
     for i in range(100):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wafertrace.functions import membership
 from wafertrace.plans import etl as E
 from wafertrace.plans import jobs as J
+from wafertrace.sources import exports as X
 from wafertrace.sources import tables as T
 from wafertrace.sources.runs import distinct_runs
 
@@ -36,6 +37,12 @@ def test_the_wide_table_is_read_once(spark, sf001, job):
     assert sum("s0:" in s for s in schemas) == 1, schemas
 
 
+def test_lines_of_ordinary_files_are_not_shuffled(spark, sf001):
+    lines = J.table(spark, sf001, J.EXPORT_LINES_TABLE)
+    plan = executed(X.ingest(lines))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_fact_plan_has_no_python_and_partitioned_windows(spark, sf001):
     prep = E.prepare(J.runs_of(spark, sf001))
     plan = executed(E.fact_rows(prep))

@@ -336,3 +336,17 @@ def rolling_features(
         previous = F.when(F.col("_i") == 1, F.get(F.col("_before")[s], F.lit(0))).otherwise(F.lag(s).over(w))
         features.append((F.col(s) - previous).alias(f"{s}_rate_of_change"))
     return rows.select("*", *features).drop("_i", "_before", "_outside")
+
+
+def values_after(bucketed: DataFrame, keys: Sequence[str], column: str, rows: int) -> DataFrame:
+    """One row per bucket: ``_after``, the values of ``column`` in the ``rows`` rows just after it, in order."""
+    offsets = bucket_offsets(bucketed)
+    heads = bucketed.select(BUCKET, column, F.row_number().over(_row_window(keys)).alias("_i")).where(F.col("_i") <= rows)
+    place = F.col("offset") + F.col("_i") - 1
+    # A row is among those after every bucket that ends up to ``rows`` places before it.
+    placed = heads.join(F.broadcast(offsets), BUCKET).select(
+        place.alias("_place"), column, F.explode(F.sequence(place - rows + 1, place)).alias("_end")
+    )
+    ends = offsets.select(BUCKET, (F.col("offset") + F.col("cnt")).alias("_end"))
+    found = placed.join(ends, "_end").groupBy(BUCKET).agg(F.array_sort(F.collect_list(F.struct("_place", column))).alias("_after"))
+    return found.select(BUCKET, F.transform("_after", lambda x: x[column]).alias("_after"))

@@ -89,6 +89,36 @@ def sensor_monthly_means_by_outcome(fact: DataFrame, sensors: Sequence[str]) ->
     )
 
 
+#: Rows in the lead-up of a run: the run itself and those just before it.
+LEAD_UP_RUNS = 10
+
+
+def sensor_lead_up_by_outcome(
+    filled: DataFrame, after: DataFrame, keys: Sequence[str], sensors: Sequence[str], runs: int = LEAD_UP_RUNS
+) -> DataFrame:
+    """Each sensor's readings 0 to ``runs`` - 1 rows before failed and before passed runs: count, mean and deviation.
+
+    ``filled`` holds bucketed rows with ``passed``, and ``after`` the outcomes that follow each
+    bucket (:func:`wafertrace.operators.sequence.values_after`).  Every row looks ahead: its
+    readings count once for each of the runs whose lead-up it belongs to.
+    """
+    order = [F.col(S.TU), *[F.col(k) for k in keys]]
+    ahead = Window.partitionBy(S.BUCKET).orderBy(*order).rowsBetween(0, runs - 1)
+    rows = filled.join(F.broadcast(after), S.BUCKET, "left").withColumn("_own", F.collect_list("passed").over(ahead))
+    outcomes = F.slice(F.concat("_own", F.coalesce("_after", F.slice("_own", 1, 0))), 1, runs)
+    long = rows.select(*sensors, F.posexplode(outcomes).alias("runs_before", "passed"))
+    found = long.groupBy("runs_before", "passed").agg(
+        *[
+            F.struct(F.lit(s).alias("sensor"), F.count(F.lit(1)).alias("runs"), F.avg(s).alias("mean"), F.stddev_samp(s).alias("stddev")).alias(s)
+            for s in sensors
+        ]
+    )
+    each = F.array(*sensors) if sensors else F.array().cast("array<struct<sensor:string,runs:bigint,mean:double,stddev:double>>")
+    return found.select(outcome_label().alias("outcome"), "runs_before", F.inline(each)).select(
+        "sensor", "outcome", "runs_before", "runs", "mean", "stddev"
+    )
+
+
 def failure_rate_by_sensor_decile(
     fact: DataFrame, sensors: Sequence[str], key: Sequence[str] = ("run_id",), rows_per_bucket: int | None = None
 ) -> DataFrame:

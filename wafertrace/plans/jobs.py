@@ -11,11 +11,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafertrace.functions.columns import month_text, passed_flag, rounded_pct
+from wafertrace.operators import model as M
 from wafertrace.operators import profile as P
 from wafertrace.operators import quality as Q
 from wafertrace.operators import relabel as R
@@ -27,6 +29,7 @@ from wafertrace.plans import reports as RP
 from wafertrace.session import cut_lineage, stored
 from wafertrace.sources import exports as X
 from wafertrace.sources import tables as T
+from wafertrace.sources.model_store import load_model, store_model
 from wafertrace.sources.run_store import RunStore
 from wafertrace.sources.runs import read_runs
 from wafertrace.sources.versions import read_table, replace_table
@@ -41,6 +44,8 @@ RELABELS_TABLE = "run_relabels"
 SCAN_START = dt.datetime(2025, 5, 1)
 SCAN_END = dt.datetime(2025, 7, 1)
 TRAIN_BEFORE = dt.datetime(2025, 10, 1)
+# Months that the kinds of models are compared on.
+TEST_MONTHS = (dt.datetime(2025, 10, 1), dt.datetime(2025, 11, 1), dt.datetime(2025, 12, 1))
 
 EXPORT_SOURCE = E.RunSource(key=("file_name", "line_no"), dedupe=False)
 
@@ -54,9 +59,13 @@ def runs_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def output_root(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """Folder for a job's stored tables: under the warehouse, named after the inputs."""
+    """Folder for a job's stored tables: under the warehouse, named after the inputs.
+
+    A URI names the same inputs wherever the job starts; only a plain path may depend on that.
+    """
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    place = tables_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", tables_dir) else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     return f"{warehouse.rstrip('/')}/wafertrace/{base}-{tag}/{job}"
 
@@ -281,8 +290,8 @@ def time_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run_etl(spark, runs_of(spark, tables_dir), output_root(spark, tables_dir, "etl"))
-    return RP.sql_analysis_report(spark)
+    tables = run_etl(spark, runs_of(spark, tables_dir), output_root(spark, tables_dir, "etl"))
+    return RP.sql_analysis_report(tables.fact, tables.dim, tables.log)
 
 
 def chart_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,6 +373,14 @@ def sensor_drift_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.sensor_drift_trend(stored(runs), sensors)
 
 
+def sensor_lead_up_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prep = _prepared(spark, tables_dir)
+    outcomes = prep.bucketed.withColumn("passed", passed_flag("label"))
+    after = S.values_after(outcomes, list(prep.key), "passed", A.LEAD_UP_RUNS - 1)
+    filled = E.filled_rows(prep).withColumn("passed", passed_flag("label"))
+    return A.sensor_lead_up_by_outcome(filled, after, list(prep.key), prep.sensors)
+
+
 def failure_rate_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.failure_rate_rollup(distinct_outcomes(spark, tables_dir))
 
@@ -460,28 +477,36 @@ def export_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- classifier
 
 def failure_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wafertrace.operators.model import score_runs, train_failure_model
-
     # Training reads the rows many times.
     f = stored(fact(spark, tables_dir)[0])
-    model = train_failure_model(f, TRAIN_BEFORE)
-    return score_runs(model, f, TRAIN_BEFORE)
+    return M.score_runs(M.train_failure_model(f, TRAIN_BEFORE), f, TRAIN_BEFORE)
 
 
 def failure_classifier_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reliability of the classifier's probabilities on the runs that it scores."""
-    from wafertrace.operators.model import score_runs, train_failure_model
-
     f = stored(fact(spark, tables_dir)[0])
-    scored = score_runs(train_failure_model(f, TRAIN_BEFORE), f, TRAIN_BEFORE, key=("run_id", "passed"))
+    scored = M.score_runs(M.train_failure_model(f, TRAIN_BEFORE), f, TRAIN_BEFORE, key=("run_id", "passed"))
     return A.score_calibration(scored)
 
 
 def failure_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features ranked by |standardised coefficient| of the failure classifier."""
-    from wafertrace.operators.model import feature_importance, train_failure_model
-
     f = stored(fact(spark, tables_dir)[0])
-    ranked = feature_importance(train_failure_model(f, TRAIN_BEFORE))
+    ranked = M.feature_importance(M.train_failure_model(f, TRAIN_BEFORE))
     rows = [(name, float(abs(c)), float(c), i + 1) for i, (name, c) in enumerate(ranked)]
     return spark.createDataFrame(rows, "feature string, importance double, coefficient double, rank int")
+
+
+def failure_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each kind of model on each test month, trained on the runs before that month."""
+    return M.compare_models(stored(fact(spark, tables_dir)[0]), TEST_MONTHS)
+
+
+def score_exported_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the run history, store the model, and score the exported runs with what was stored."""
+    root = output_root(spark, tables_dir, "failure_model")
+    prep = _prepared(spark, tables_dir)
+    history = E.filled_rows(prep).select("timestamp", *prep.sensors, passed_flag("label").alias("passed"))
+    store_model(M.train_failure_model(stored(history), None), {c.sensor_id: c.source_column for c in prep.chosen}, spark, root)
+    model = load_model(spark, root)
+    return model.score(X.ingest(table(spark, tables_dir, EXPORT_LINES_TABLE)), ["file_name", "line_no"])

@@ -3,9 +3,10 @@
 The lines table has one row per text line: (file_name, line_no, line).  Each
 file starts with a header naming its fields (``Time``, the sensor numbers and
 ``Pass/Fail``); every other line is one run.  Parsing is a Spark job over the
-lines, not a file reader: a line is matched with its file's header through a
-join, so files of any size are spread across tasks.  The header row is read once per file
-and tells where each column's field stands; every line is split once.
+lines, not a file reader, so files of any size are spread across tasks.  A file's header
+tells where each column's field stands.  Nearly all files share one header: it goes to every
+task as a constant, and only the lines of files with another one are joined with theirs.
+Every line is split once.
 
 A line is skipped when it is blank or repeats its file's header.  Other lines
 are either runs or quarantined with a reason:
@@ -23,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wafertrace.functions.membership import mark_possible_members
+
 # Header names of the time and outcome fields in the export files.
 TIME_FIELD = "Time"
 LABEL_FIELD = "Pass/Fail"
@@ -59,27 +62,45 @@ def sensor_fields(lines: DataFrame) -> list[str]:
     return sorted(found, key=lambda f: (not f.isdigit(), int(f) if f.isdigit() else 0, f))
 
 
-def classified_lines(lines: DataFrame, sensors: list[str] | None = None) -> DataFrame:
-    """Every line with a status: header, blank, good or bad.
+def lines_with_layout(lines: DataFrame, sensors: list[str] | None = None) -> DataFrame:
+    """(file_name, line_no, text) and the layout of the line's file: header, n_fields, time_at, label_at.
 
-    Columns: file_name, line_no, text (line without a trailing carriage return), fields
-    (array), label_at (place of the outcome field), run_time, status and reason; with
-    ``sensors`` also places, where each of those fields stands in the line (null if the
-    line holds exactly the time, these sensors and the outcome, in this order).
+    With ``sensors`` also places, see :func:`classified_lines`.  Lines of a file without a first line are left out.
     """
+    headers = file_headers(lines)
     fields = F.col("header_fields")
-    headers = file_headers(lines).select(
-        "file_name",
+    layout = [
         "header",
         F.size(fields).alias("n_fields"),
         _place(fields, TIME_FIELD).alias("time_at"),
         _place(fields, LABEL_FIELD).alias("label_at"),
         *([_sensor_places(fields, sensors).alias("places")] if sensors is not None else []),
-    )
+    ]
+    texts = lines.select("file_name", "line_no", _clean_line().alias("text"))
+    usual = headers.groupBy("header").count().orderBy(F.desc("count"), "header").limit(1).collect()
+    if not usual:
+        return texts.join(headers.select("file_name", *layout), "file_name")
+    same_header = headers.where(F.col("header") == usual[0]["header"]).select("file_name")
+    others = lines.select("file_name").distinct().join(same_header, "file_name", "left_anti")
+    known = texts.withColumn("header", F.lit(usual[0]["header"])).withColumn("header_fields", F.split("header", ",", -1))
+    if others.isEmpty():
+        return known.select("file_name", "line_no", "text", *layout)
+    marked = mark_possible_members(known, others, ["file_name"], "_other")
+    apart = marked.where("_other").select("file_name", "line_no", "text").join(headers.select("file_name", *layout), "file_name")
+    return marked.where("not _other").select("file_name", "line_no", "text", *layout).unionByName(apart)
+
+
+def classified_lines(lines: DataFrame, sensors: list[str] | None = None) -> DataFrame:
+    """Every line with a status: header, blank, good or bad.
+
+    Columns: file_name, line_no, text (line without a trailing carriage return), fields
+    (array), label_at (place of the outcome field), run_time, status and reason; with
+    ``sensors`` also places, where each of those fields stands in the line (null if the
+    line holds exactly the time, these sensors and the outcome, in this order).
+    """
     kept = ["file_name", "line_no", "text", "label_at", *(["places"] if sensors is not None else [])]
     # Separate steps: a later one uses what an earlier one computed once.
-    split = lines.select("file_name", "line_no", _clean_line().alias("text")).join(headers, "file_name")
-    split = split.select(*kept, "header", "n_fields", "time_at", F.split("text", ",", -1).alias("fields"))
+    split = lines_with_layout(lines, sensors).select(*kept, "header", "n_fields", "time_at", F.split("text", ",", -1).alias("fields"))
     time_text = F.trim(F.try_element_at("fields", F.when(F.col("time_at") > 0, F.col("time_at"))))
     timed = split.select("*", _parse_time(time_text).alias("run_time"))
     wrong_count = F.size("fields") != F.col("n_fields")
