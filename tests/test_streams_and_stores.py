@@ -15,6 +15,7 @@ from tests.frames import assert_same_rows, spark_rows
 from wafertrace.operators import relabel as R
 from wafertrace.plans import reports as RP
 from wafertrace.sources import exports as X
+from wafertrace.sources.monthly import unused_folders
 from wafertrace.sources.run_store import RELABEL_SCHEMA, RunStore
 from wafertrace.sources.versions import read_table, replace_table
 from wafertrace.streaming import runs_stream as RS
@@ -183,3 +184,24 @@ def test_large_export_files_are_numbered_across_splits(spark, scratch_dir):
         assert bad.count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_relabel_rewrites_only_its_month(spark, scratch_dir):
+    rows = [(i, dt.datetime(2025, 1 + i % 3, 5), 1.0, None, -1) for i in range(30)]
+    runs = spark.createDataFrame([*rows, rows[3]], RUNS_SCHEMA)
+    store = RunStore(spark, os.path.join(scratch_dir, "store"))
+    held = store.update(runs)
+    before = set(held.inputFiles())
+    assert store.update(runs).count() == 30 and set(store.current().inputFiles()) == before  # nothing changed
+    relabel = spark.createDataFrame([(4, 1, dt.datetime(2025, 6, 1), "lab", None)], RELABEL_SCHEMA)
+    store.append_relabels(relabel, "1")
+    now = store.update(runs)
+    assert {r.run_id: r.pass_fail for r in now.collect()} == {i: 1 if i == 4 else -1 for i in range(30)}
+    gone, new = before - set(now.inputFiles()), set(now.inputFiles()) - before
+    assert gone and new and all("stored_month=2025-02" in f for f in gone | new)
+    assert {r.pass_fail for r in held.collect()} == {-1}  # a held result still reads its own files
+    unused = unused_folders(spark, store.runs_path)
+    assert len(unused) == 1 and unused[0].endswith("stored_month=2025-02")
+    store.update(runs.where("run_id % 3 <> 0"))
+    assert store.current().count() == 20
+    assert store.update(runs.limit(0)).count() == 0

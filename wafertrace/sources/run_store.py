@@ -2,7 +2,8 @@
 
 The store keeps three Parquet tables under one root:
 
-* ``runs``: one row per run with its latest verdict, replaced as a whole by each update;
+* ``runs``: one row per run with its latest verdict, by month (:mod:`wafertrace.sources.monthly`):
+  an update writes only the months in which a run changed;
 * ``relabel_log``: every relabel row received, appended in batches, one folder
   per batch (``batch=<id>``);
 * ``orphans``: relabels whose run is not in the runs table.
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from wafertrace.operators import relabel as R
+from wafertrace.sources.monthly import read_months, replace_months
+from wafertrace.sources.runs import RUN_ID, RUN_TIME, distinct_runs
 from wafertrace.sources.versions import path_exists, read_table, replace_table
 
 RELABEL_SCHEMA = T.StructType(
@@ -64,11 +67,11 @@ class RunStore:
         """Store ``runs`` with the latest verdicts applied; other columns stay unchanged."""
         log = self.relabel_log()
         replace_table(R.orphan_relabels(log, runs), self.orphans_path)
-        return replace_table(R.apply_verdicts(runs.dropDuplicates(["run_id"]), R.latest_verdicts(log)), self.runs_path)
+        return replace_months(R.apply_verdicts(distinct_runs(runs), R.latest_verdicts(log)), self.runs_path, RUN_TIME, RUN_ID)
 
     def current(self) -> DataFrame | None:
         """The stored runs with their latest verdicts."""
-        return read_table(self.spark, self.runs_path)
+        return read_months(self.spark, self.runs_path)
 
     def orphans(self) -> DataFrame | None:
         """Relabels (with a verdict, distinct) whose run is not stored."""

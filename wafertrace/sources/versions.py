@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(where)) and bool(fs.getFileStatus(where).isDirectory())
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, in order."""
+    fs, where = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(where) if s.isDirectory()) if fs.exists(where) else []
+
+
 def _versions(spark: SparkSession, root: str) -> list[str]:
     fs, where = _file_system(spark, root)
     names = [s.getPath().getName() for s in fs.listStatus(where)] if fs.exists(where) else []
