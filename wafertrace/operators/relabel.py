@@ -10,7 +10,7 @@ order, gives the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wafertrace.functions.columns import FAIL_CODE, PASS_CODE
@@ -84,3 +84,24 @@ def relabel_conflicts(relabels: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", "relabeled_at", F.col("fail_votes").cast("long"), F.col("pass_votes").cast("long"),
         F.coalesce(F.col("known"), F.lit(False)).alias("known"),
     )
+
+
+def outcome_history(relabels: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every outcome a run has had and when it held: run_id, period (from 1), pass_fail, valid_from, valid_to.
+
+    A run starts with its own label, possibly null.  Each later instant with verdicts sets the
+    outcome, failing first; one that repeats the outcome starts no new period.  Relabels of
+    unknown runs are ignored.  The last period has no end.
+    """
+    first = runs.select("run_id", "pass_fail").dropDuplicates(["run_id"]).withColumn("valid_from", F.lit(None).cast("timestamp_ntz"))
+    later = relabels.where("pass_fail is not null").groupBy("run_id", F.col("relabeled_at").alias("valid_from")).agg(F.max("pass_fail").alias("pass_fail"))
+    states = first.unionByName(later.join(first.select("run_id"), "run_id", "left_semi"))
+    in_order = Window.partitionBy("run_id").orderBy(F.asc_nulls_first("valid_from"))
+    repeats = F.col("valid_from").isNotNull() & F.col("pass_fail").eqNullSafe(F.lag("pass_fail").over(in_order))
+    return states.withColumn("repeats", repeats).where("not repeats").select(
+        "run_id",
+        F.row_number().over(in_order).alias("period"),
+        F.col("pass_fail").cast("int").alias("pass_fail"),
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+    )

@@ -268,7 +268,7 @@ def _row_window(keys: Sequence[str]) -> Window:
 
 
 def rows_before(
-    bucketed: DataFrame, summary: DataFrame, keys: Sequence[str], sensors: Sequence[str], rows: int
+    bucketed: DataFrame, summary: DataFrame, keys: Sequence[str], sensors: Sequence[str], rows: int, method: str = "all"
 ) -> DataFrame:
     """One row per bucket: ``_before``, the filled readings of the ``rows`` rows just before it, nearest first.
 
@@ -294,7 +294,7 @@ def rows_before(
         # Later buckets hold rows of the first time here only if it is the last time too.
         *[F.when(first == F.col("t_last"), F.col(f"btl_{s}")).alias(f"btf_{s}") for s in sensors],
     )
-    filled = fill_bucketed(tails, about, keys, sensors)
+    filled = fill_bucketed(tails, about, keys, sensors, method)
     # A row is among those before every bucket that starts up to ``rows`` places after it.
     place = F.col("offset") + F.col("cnt") - F.col("_back")
     reached = filled.select(place.alias("_place"), *sensors, F.explode(F.sequence(place + 1, place + rows)).alias("offset"))

@@ -17,8 +17,9 @@ must not be used as-is to forecast.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from wafertrace.functions.columns import passed_flag
 from wafertrace.operators import quality as Q
 from wafertrace.operators import sequence as S
 from wafertrace.operators.profile import sensor_stats
+from wafertrace.operators.relabel import apply_verdicts, latest_verdicts
 from wafertrace.operators.selection import (
     DEFAULT_MAX_MISSING,
     DEFAULT_SENSOR_COUNT,
@@ -162,15 +164,15 @@ def fact_columns(key: Sequence[str], sensors: Sequence[str], featured: Sequence[
     return cols
 
 
-def fact_rows(prep: PreparedRuns, params: JobParams = JobParams()) -> DataFrame:
-    """The fact table's rows: filled sensors, passed flag and rolling features."""
+def fact_rows(prep: PreparedRuns, params: JobParams = JobParams(), method: str = "all") -> DataFrame:
+    """The fact table's rows: sensors filled by ``method``, passed flag and rolling features."""
     key, featured = list(prep.key), prep.sensors[: params.n_featured]
     columns = fact_columns(key, prep.sensors, featured, params.window)
     if not featured:
         return filled_rows(prep).withColumn("passed", passed_flag("label")).select(*columns)
     summary = S.bucket_summary(prep.bucketed, key, prep.sensors)
-    filled = S.fill_bucketed(prep.bucketed, summary, key, prep.sensors).withColumn("passed", passed_flag("label"))
-    before = S.rows_before(prep.bucketed, summary, key, featured, params.window - 1)
+    filled = S.fill_bucketed(prep.bucketed, summary, key, prep.sensors, method).withColumn("passed", passed_flag("label"))
+    before = S.rows_before(prep.bucketed, summary, key, featured, params.window - 1, method)
     return S.rolling_features(filled, before, key, featured, params.window).select(*columns)
 
 
@@ -188,3 +190,15 @@ def build(runs: DataFrame, params: JobParams = JobParams(), source: RunSource =
     total = len(source.sensor_list(runs))
     dim = dim_sensor(prep.selected, params.n_sensors, params.max_missing, total)
     return EtlOutput(prep, fact_rows(prep, params), dim, quality_frames(prep, params))
+
+
+def training_rows_as_of(runs: DataFrame, relabels: DataFrame, cutoff: dt.datetime, params: JobParams = JobParams()) -> DataFrame:
+    """The rows that a failure model could have been trained on at ``cutoff``: nothing later has any part in them.
+
+    Sensors are chosen from the runs before the cutoff, verdicts come from the relabels before
+    it, and readings are only filled forward, so no row knows a later one.
+    """
+    until = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    prep = prepare(runs.where(F.col(RUN_TIME) < until), params)
+    judged = apply_verdicts(prep.bucketed, latest_verdicts(relabels.where(F.col("relabeled_at") < until)), "label")
+    return fact_rows(replace(prep, bucketed=judged.select(prep.bucketed.columns)), params, "forward")

@@ -415,6 +415,14 @@ def relabeled_monthly_failure_rate(spark: SparkSession, tables_dir: str) -> Data
     return monthly.select("month", "total_runs", "real_failures", rate, "relabeled_runs", "changed_runs").orderBy("month")
 
 
+def run_outcome_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.outcome_history(table(spark, tables_dir, RELABELS_TABLE), runs_of(spark, tables_dir))
+
+
+def training_set_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.training_rows_as_of(runs_of(spark, tables_dir), table(spark, tables_dir, RELABELS_TABLE), TRAIN_BEFORE)
+
+
 RELABEL_RESULT = ("run_id", "pass_fail", "relabeled_at", "relabel_count")
 
 
