@@ -49,6 +49,8 @@ CASES = [
     ("sensor_correlation_matrix", J.sensor_correlation_matrix, Q.SENSOR_CORRELATION_MATRIX_SQL, ["sensor_a", "sensor_b"]),
     ("sensor_monthly_means_by_outcome", J.sensor_monthly_means_by_outcome, Q.SENSOR_MONTHLY_MEANS_BY_OUTCOME_SQL, ["month", "sensor", "outcome"]),
     ("failure_rate_by_sensor_decile", J.failure_rate_by_sensor_decile, Q.FAILURE_RATE_BY_SENSOR_DECILE_SQL, ["sensor", "decile"]),
+    ("sustained_sensor_shifts", J.sustained_sensor_shifts, Q.SUSTAINED_SENSOR_SHIFTS_SQL, ["sensor", "first_run_id"]),
+    ("export_sensor_shift", J.export_sensor_shift, Q.EXPORT_SENSOR_SHIFT_SQL, ["sensor"]),
     ("failure_rate_rollup", J.failure_rate_rollup, Q.FAILURE_RATE_ROLLUP_SQL, ["year", "month", "day"]),
     ("rolling_failure_rate_7d", J.rolling_failure_rate_7d, Q.ROLLING_FAILURE_RATE_7D_SQL, ["day"]),
     ("production_sessions", J.production_sessions, Q.PRODUCTION_SESSIONS_SQL, ["session"]),
@@ -89,6 +91,7 @@ ODD_NAMES = {
     "sensor_variance", "select_sensors", "duplicate_timestamps", "null_counts", "outlier_counts",
     "freshness_gaps", "hot_timestamps", "repeated_run_deliveries", "fill_missing_readings", "etl_run",
     "monthly_failure_rate", "production_sessions", "relabel_upsert", "relabel_conflicts", "export_bad_lines",
+    "sustained_sensor_shifts", "export_sensor_shift",
 }
 ODD_CASES = [c for c in CASES if c[0] in ODD_NAMES]
 

@@ -427,3 +427,33 @@ SELECT file_name, line_no, status AS reason, text AS line FROM c WHERE status IN
 EXPORT_INCREMENTAL_LOAD_SQL = f"""WITH {_EXPORT_LINES}
 SELECT file_name, count(*) FILTER (WHERE status = 'good') AS rows_loaded, count(*) FILTER (WHERE status IN ('field_count', 'bad_time')) AS rows_quarantined
 FROM c GROUP BY file_name"""
+
+EXPORT_SENSOR_SHIFT_SQL = f"""WITH {_RUNS},\n{_LONG},\n{_EXPORT_LINES},
+cells AS (SELECT unnest(hf) AS field, unnest(f) AS cell FROM c WHERE status = 'good'),
+both_sides AS (
+    SELECT sensor, value, 1 AS old, 0 AS new FROM long WHERE isfinite(value)
+    UNION ALL
+    SELECT 's' || field, v, 0, 1
+    FROM (SELECT field, TRY_CAST(trim(cell) AS DOUBLE) AS v FROM cells WHERE field NOT IN ('Time', 'Pass/Fail')) WHERE isfinite(v)
+),
+shares AS (
+    SELECT sensor, sum(old) OVER up / nullif(sum(old) OVER every, 0) AS old_share, sum(new) OVER up / nullif(sum(new) OVER every, 0) AS new_share
+    FROM both_sides
+    WINDOW up AS (PARTITION BY sensor ORDER BY value RANGE UNBOUNDED PRECEDING), every AS (PARTITION BY sensor)
+),
+distances AS (SELECT sensor, max(abs(old_share - new_share)) AS distance FROM shares GROUP BY sensor),
+sizes AS (SELECT sensor, sum(old) AS old, sum(new) AS new FROM both_sides GROUP BY sensor)
+SELECT n.sensor, CAST(coalesce(old, 0) AS BIGINT) AS history_readings, CAST(coalesce(new, 0) AS BIGINT) AS export_readings, distance,
+       CASE WHEN distance IS NULL THEN false ELSE distance > 1.628 * sqrt(1.0 / old + 1.0 / new) END AS is_shifted
+FROM (SELECT DISTINCT sensor FROM long) n LEFT JOIN sizes USING (sensor) LEFT JOIN distances USING (sensor)"""
+
+SUSTAINED_SENSOR_SHIFTS_SQL = f"""{_BASE},\n{_FILLED},
+centres AS (SELECT sensor, median(filled) AS centre FROM filled GROUP BY sensor),
+sides AS (
+    SELECT sensor, run_id, timestamp, tu, passed, sign(filled - centre) AS side, row_number() OVER (PARTITION BY sensor ORDER BY tu, run_id) AS place
+    FROM filled JOIN centres USING (sensor)
+),
+series AS (SELECT *, place - row_number() OVER (PARTITION BY sensor, side ORDER BY place) AS series FROM sides WHERE side <> 0)
+SELECT sensor, arg_min(run_id, place) AS first_run_id, CASE WHEN side > 0 THEN 'above' ELSE 'below' END AS side,
+       min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS runs, count(*) FILTER (WHERE passed = 0) AS failures
+FROM series GROUP BY sensor, side, series HAVING count(*) >= 8"""

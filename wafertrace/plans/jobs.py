@@ -22,10 +22,12 @@ from wafertrace.operators import profile as P
 from wafertrace.operators import quality as Q
 from wafertrace.operators import relabel as R
 from wafertrace.operators import sequence as S
+from wafertrace.operators import shifts as SH
 from wafertrace.operators.selection import encode_outcome, outcome_counts
 from wafertrace.plans import analytics as A
 from wafertrace.plans import etl as E
 from wafertrace.plans import reports as RP
+from wafertrace.plans.refresh import refresh_tables
 from wafertrace.session import cut_lineage, stored
 from wafertrace.sources import exports as X
 from wafertrace.sources import tables as T
@@ -34,7 +36,7 @@ from wafertrace.sources.run_store import RunStore
 from wafertrace.sources.runs import read_runs
 from wafertrace.sources.versions import read_table, replace_table
 from wafertrace.streaming import runs_stream as ST
-from wafertrace.streaming.exports_stream import load_arrived_exports
+from wafertrace.streaming.exports_stream import ExportStore, load_arrived_exports
 
 RUNS_TABLE = "fab_runs"
 EXPORT_LINES_TABLE = "run_export_lines"
@@ -381,6 +383,15 @@ def sensor_lead_up_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.sensor_lead_up_by_outcome(filled, after, list(prep.key), prep.sensors)
 
 
+def sustained_sensor_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prep = _prepared(spark, tables_dir)
+    return SH.sustained_shifts(E.filled_rows(prep).withColumn("passed", passed_flag("label")), prep.sensors)
+
+
+def export_sensor_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SH.distribution_shift(runs_of(spark, tables_dir), X.ingest(table(spark, tables_dir, EXPORT_LINES_TABLE)))
+
+
 def failure_rate_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.failure_rate_rollup(distinct_outcomes(spark, tables_dir))
 
@@ -482,6 +493,14 @@ def export_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_arrived_exports(_stream(spark, tables_dir, EXPORT_LINES_TABLE), root, f"{root}/checkpoint")
 
 
+def fact_refresh_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the batch job's tables, load the export files that have arrived, and renew the tables with their runs."""
+    runs, root = runs_of(spark, tables_dir), output_root(spark, tables_dir, "fact_refresh")
+    run_etl(spark, runs, f"{root}/tables")
+    load_arrived_exports(_stream(spark, tables_dir, EXPORT_LINES_TABLE), root, f"{root}/checkpoint")
+    return refresh_tables(runs, ExportStore(spark, root).exported_runs(), f"{root}/tables").fact
+
+
 # ---------------------------------------------------------------- classifier
 
 def failure_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

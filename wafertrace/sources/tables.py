@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafertrace.functions.columns import month_text
@@ -32,7 +32,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_fact(fact: DataFrame, root: str, order: tuple[str, ...] = ("timestamp",)) -> None:
+def write_fact(fact: DataFrame, root: str, order: tuple[str | Column, ...] = ("timestamp",)) -> None:
     """Write the fact table partitioned by month, each file sorted by time.
 
     The rows arrive partitioned by contiguous time ranges, so each task writes
@@ -51,7 +51,7 @@ def write_small(df: DataFrame, root: str, name: str) -> None:
     df.coalesce(1).write.parquet(table_path(root, name))
 
 
-def write_tables(fact: DataFrame, dim: DataFrame, log: DataFrame, root: str, order: tuple[str, ...] = ("timestamp",)) -> None:
+def write_tables(fact: DataFrame, dim: DataFrame, log: DataFrame, root: str, order: tuple[str | Column, ...] = ("timestamp",)) -> None:
     """Store the three tables under ``root`` as its new version."""
     folder = new_version(fact.sparkSession, root)
     write_small(dim, folder, DIM)
