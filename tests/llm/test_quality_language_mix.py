@@ -132,11 +132,12 @@ def targets(sizes: dict) -> dict:
 def test_mix_meets_its_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "WORDS_IN_SHARD", 500)
     monkeypatch.setattr(mixing, "DOCUMENTS_IN_BLOCK", 4)
+    monkeypatch.setattr(mixing, "BLOCKS_IN_STRIP", 3)
     docs = documents(spark, [(960, "tiny", None, "a", 0), (961, None, None, "null text", 0)])
     sizes: Counter = Counter()
     for r in docs.collect():
         sizes[r.source] += len(white_words(r.text))
-    plan = mixing.mixing_plan(docs, F.struct("doc_id", "source")).collect()
+    plan = mixing.mixing_plan(docs, F.struct("doc_id", "source"))[0].collect()
     assert sorted(r.content.doc_id for r in plan) == sorted(i for i, _ in pairs(docs))
     want, taken = targets(sizes), Counter()
     for r in plan:
@@ -153,6 +154,36 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_quotas_add_up_at_every_node(spark):
+    drawn = {1: 1000, 2: 37, 3: 0, 4: 1}
+    quotas = spark.createDataFrame(list(drawn.items()), "number int, n long")
+    above = {0: drawn}
+    for levels in range(1, 5):
+        now: dict = defaultdict(dict)
+        for shard, number, n in mixing.split_quotas(quotas, levels).collect():
+            now[shard][number] = n
+        assert sorted(now) == list(range(2**levels)) and all(n >= 0 for node in now.values() for n in node.values())
+        for shard, node in above.items():
+            left, right = now[2 * shard], now[2 * shard + 1]
+            assert {s: left[s] + right[s] for s in drawn} == node
+            assert sum(left.values()) - sum(right.values()) in (0, 1)
+        above = now
+
+
+def test_draws_follow_the_hypergeometric_law(spark):
+    total, own, taken, steps = 30, 11, 13, 4000
+    chance = ((F.col("id") + 0.5) / steps).alias("chance")
+    numbers = [F.lit(n).cast("long") for n in (total, own, taken)]
+    rows = spark.range(steps).select(mixing.hypergeometric(chance, *numbers).alias("x")).groupBy("x").count().collect()
+    found = {r["x"]: r["count"] / steps for r in rows}
+    for x in range(own + 1):
+        want = math.comb(own, x) * math.comb(total - own, taken - x) / math.comb(total, taken)
+        assert found.get(x, 0) == pytest.approx(want, abs=2 / steps)
+    large = [F.lit(n).cast("long") for n in (10**9, 4 * 10**8, 5 * 10**8)]
+    middle = spark.range(1).select(mixing.hypergeometric(F.lit(0.5), *large)).first()[0]
+    assert abs(middle - 2 * 10**8) <= 1
+
+
 def test_pipeline_runs_all_stages(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     known = {r.doc_id for r in docs.select("doc_id").collect()}
