@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -114,6 +115,24 @@ def test_texts_in_a_language_that_was_not_learned_are_dropped(spark, sf001):
     assert sum(i < -1 for i in kept) >= 38
 
 
+def test_every_labelled_text_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "FIRST_WINDOWS", 10)
+    monkeypatch.setattr(language, "PART_BYTES", 20_000)
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(["lo mi", "tre", "sun dor"] if i % 2 else ["vel", "qui né", "ba"], k=80)), f"l{i % 2}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+    def learned(rows):
+        net, limit = language.learned_network(rows, "text", "lang")
+        return limit, [p.tobytes() for p in net.parameters()]
+
+    whole = learned(docs.repartition(1))
+    assert learned(docs.repartition(5)) == whole
+    for i in (3, 60, 121, 190):
+        changed = F.when(F.col("doc_id") == i, F.concat("text", F.lit(" ka ka"))).otherwise(F.col("text"))
+        assert learned(docs.withColumn("text", changed)) != whole
+
+
 def targets(sizes: dict) -> dict:
     """Share all words by weight 1, 2, 3, ...; stop sources at three times their size and share again."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
