@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
-from corpus import documents, pairs
+from corpus import documents, pairs, words
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -52,6 +53,22 @@ def test_words_give_the_ids_of_the_whole_text(text):
     assert ids.of(text.encode()) == ids.encode(text.encode())
 
 
+@pytest.mark.parametrize("kept_bytes", [0, 2000, 1_000_000])
+def test_words_are_encoded_together_and_once_while_kept(monkeypatch, kept_bytes):
+    monkeypatch.setattr("wafertrace.llm.token_files.TOGETHER", 500)
+    monkeypatch.setattr("wafertrace.llm.token_files.JOINED_WORDS", 7)
+    monkeypatch.setattr("wafertrace.llm.token_files.KEPT_BYTES", kept_bytes)
+    ids = WordIds(tokenizer_file("word_bpe_49k.json"))
+    encoded, encode = [], ids.of_new
+    monkeypatch.setattr(ids, "of_new", lambda parts: encoded.extend(parts.to_pylist()) or encode(parts))
+    rng = random.Random(2)
+    found = [" ".join(words(rng, n)) + end for n, end in [(0, ""), (90, ", ka."), (1, "!"), (60, " <|x"), (200, " É́t 7é,"), (90, "")]]
+    found = [text.encode() for text in [*found, " \n", *found[::-1]]]
+    assert list(ids.of_each(found)) == [ids.encode(text) for text in found]
+    if kept_bytes == 1_000_000:
+        assert len(encoded) == len(set(encoded))
+
+
 def test_files_hold_every_document_in_order(spark, monkeypatch):
     monkeypatch.setattr("wafertrace.llm.token_files.BLOCK_IDS", 500)
     docs = documents(spark)

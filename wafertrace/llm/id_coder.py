@@ -27,6 +27,8 @@ ID_BITS = 18
 OUTCOME_BITS = 12
 #: Order 0 takes in what was coded after 1, 2, 4, ... steps, then every so many steps.
 REFRESH = 16
+#: The confidence after a wrong prediction (first 8) and after a right one, by the confidence before.
+NEXT_SURE = np.array([max(sure - 2, 0) for sure in range(8)] + [min(sure + 1, 7) for sure in range(8)])
 HEADER = struct.Struct("<4sIIIII")
 MAGIC = b"IDRC"
 WORD = np.uint64(32)
@@ -55,25 +57,34 @@ class Model:
         self.start = np.cumsum(frequency) - frequency
         self.slots = np.repeat(np.arange(self.size), frequency)
 
-    def look(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Predictions of order 2 and order 1; where the outcomes' ranges start (from 0, and end at 2**OUTCOME_BITS)."""
+    def look(self) -> tuple[np.ndarray, np.ndarray]:
+        """Predictions of order 2 and order 1.
+
+        Sets ``ranges``, where the outcomes' ranges start and end, with four places for
+        each context, and ``context``, each lane's first place there.
+        """
         last, earlier = self.before
         self.at = last, ((last * 0x9E3779B1 + earlier * 0x85EBCA77) >> 7) & ((1 << CONTEXT_BITS) - 1)
-        self.sure = self.confidence[0][self.at[0]], self.confidence[1][self.at[1]]
-        self.context = self.sure[1] * 8 + self.sure[0]
+        self.guess = self.predicted[0].take(self.at[0]), self.predicted[1].take(self.at[1])
+        self.sure = self.confidence[0].take(self.at[0]), self.confidence[1].take(self.at[1])
+        self.context = (self.sure[1] * 8 + self.sure[0]) * 4
         share = self.outcomes / self.outcomes.sum(axis=1, keepdims=True)
-        wide = 1 + (share[:, :2] * ((1 << OUTCOME_BITS) - 3)).astype(np.int64)
-        first = wide[:, 0][self.context]
-        return self.predicted[1][self.at[1]], self.predicted[0][self.at[0]], first, first + wide[:, 1][self.context]
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        self.outcomes += np.bincount(self.context * 3 + outcome, minlength=192).reshape(64, 3)
-        for order in (0, 1):
-            at, sure = self.at[order], self.sure[order]
-            right = self.predicted[order][at] == ids
-            replaced = ~right & (sure == 0)
-            self.predicted[order][at[replaced]] = ids[replaced]
-            self.confidence[order][at] = np.clip(sure + np.where(right, 1, -2), 0, 7)
+        ranges = np.zeros((64, 4), np.int64)
+        ranges[:, 1:3] = np.cumsum(1 + (share[:, :2] * ((1 << OUTCOME_BITS) - 3)).astype(np.int64), axis=1)
+        ranges[:, 3] = 1 << OUTCOME_BITS
+        self.ranges = ranges.ravel()
+        return self.guess[1], self.guess[0]
+
+    def learn(self, ids: np.ndarray, place: np.ndarray) -> None:
+        """Take in the next id of each lane and the place of its outcome in ``ranges``."""
+        self.outcomes += np.bincount(place, minlength=256).reshape(64, 4)[:, :3]
+        for at, sure, guess, predicted, confidence in zip(
+            self.at, self.sure, self.guess, self.predicted, self.confidence, strict=True
+        ):
+            right = guess == ids
+            replaced = np.flatnonzero((sure == 0) > right)
+            predicted[at.take(replaced)] = ids.take(replaced)
+            confidence[at] = NEXT_SURE.take(sure + 8 * right)
         self.before = ids, self.before[0]
 
 
@@ -92,7 +103,7 @@ def narrow(low: np.ndarray, width: np.ndarray, start: np.ndarray, frequency: np.
     low = low + unit * start.astype(np.uint64)
     width = unit * frequency.astype(np.uint64)
     full = np.flatnonzero(width <= LOW_WORD)
-    edge, wide = low[full], width[full]
+    edge, wide = low.take(full), width.take(full)
     crosses = (edge ^ (edge + wide - np.uint64(1))) > LOW_WORD
     wide = np.where(crosses, (~edge + np.uint64(1)) & LOW_WORD, wide)
     low[full], width[full] = edge << WORD, wide << WORD
@@ -101,38 +112,40 @@ def narrow(low: np.ndarray, width: np.ndarray, start: np.ndarray, frequency: np.
 
 def encode_block(ids: np.ndarray) -> bytes:
     """Bytes of a block of ids (non-negative, under 2**17)."""
-    ids = np.ascontiguousarray(ids, np.int64)
     size = int(ids.max(initial=0)) + 1
     lanes = int(np.clip(len(ids) // 64, 1, LANES))
     steps = -(-len(ids) // lanes)
-    table = np.zeros(lanes * steps, np.int64)
+    table = np.zeros(lanes * steps, np.uint32)
     table[: len(ids)] = ids
-    table = np.ascontiguousarray(table.reshape(lanes, steps).T)
+    table = table.reshape(lanes, steps).T.astype(np.int64, order="C")
     model, low, width = Model(size, lanes), np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     written: list[tuple[np.ndarray, np.ndarray]] = []
     known = 0
     for step in range(steps):
         now = table[step]
-        second, first, from_first, from_none = model.look()
-        outcome = np.where(now == second, 0, np.where(now == first, 1, 2))
-        start = np.choose(outcome, (0, from_first, from_none))
-        end = np.choose(outcome, (from_first, from_none, 1 << OUTCOME_BITS))
-        low, width, full, words = narrow(low, width, start, end - start, OUTCOME_BITS)
+        second, first = model.look()
+        missed = now != second
+        outcome = missed + (missed & (now != first)).astype(np.int64)
+        place = model.context + outcome
+        start = model.ranges.take(place)
+        low, width, full, words = narrow(low, width, start, model.ranges.take(place + 1) - start, OUTCOME_BITS)
         written.append((full, words))
         rest = np.flatnonzero(outcome == 2)
-        new = now[rest]
-        low[rest], width[rest], full, words = narrow(low[rest], width[rest], model.start[new], model.frequency[new], ID_BITS)
+        new = now.take(rest)
+        low[rest], width[rest], full, words = narrow(
+            low.take(rest), width.take(rest), model.start.take(new), model.frequency.take(new), ID_BITS
+        )
         written.append((rest[full], words))
-        model.learn(now, outcome)
+        model.learn(now, place)
         if due(step + 1):
             model.refresh(table[known : step + 1].ravel())
             known = step + 1
     every = np.arange(lanes)
     written += [(every, low >> WORD), (every, low & LOW_WORD)]
-    owner = np.concatenate([lane for lane, _ in written])
+    owner = np.concatenate([lane for lane, _ in written]).astype(np.uint16)
     words = np.concatenate([w for _, w in written]).astype("<u4")[np.argsort(owner, kind="stable")]
     lengths = np.bincount(owner, minlength=lanes).astype("<u4")
-    check = zlib.crc32(ids.astype("<u4").tobytes())
+    check = zlib.crc32(ids.astype("<u4", copy=False).tobytes())
     return HEADER.pack(MAGIC, len(ids), size, lanes, check, len(words)) + lengths.tobytes() + words.tobytes()
 
 
@@ -153,24 +166,26 @@ def decode_block(block: bytes) -> np.ndarray:
     model, low, width = Model(size, lanes), np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     known = 0
     for step in range(steps):
-        second, first, from_first, from_none = model.look()
+        second, first = model.look()
         value = ((code - low) // (width >> np.uint64(OUTCOME_BITS))).astype(np.int64)
-        outcome = (value >= from_first).astype(np.int64) + (value >= from_none)
-        start = np.choose(outcome, (0, from_first, from_none))
-        end = np.choose(outcome, (from_first, from_none, 1 << OUTCOME_BITS))
-        low, width, full, _ = narrow(low, width, start, end - start, OUTCOME_BITS)
-        code[full] = (code[full] << WORD) | words[at[full]]
+        outcome = (value >= model.ranges.take(model.context + 1)).astype(np.int64)
+        outcome += value >= model.ranges.take(model.context + 2)
+        place = model.context + outcome
+        start = model.ranges.take(place)
+        low, width, full, _ = narrow(low, width, start, model.ranges.take(place + 1) - start, OUTCOME_BITS)
+        code[full] = (code.take(full) << WORD) | words.take(at.take(full))
         at[full] += 1
         now = np.where(outcome == 0, second, first)
         rest = np.flatnonzero(outcome == 2)
-        value = ((code[rest] - low[rest]) // (width[rest] >> np.uint64(ID_BITS))).astype(np.int64)
-        new = model.slots[np.minimum(value, (1 << ID_BITS) - 1)]
+        below, wide = low.take(rest), width.take(rest)
+        value = ((code.take(rest) - below) // (wide >> np.uint64(ID_BITS))).astype(np.int64)
+        new = model.slots.take(np.minimum(value, (1 << ID_BITS) - 1))
         now[rest] = new
-        low[rest], width[rest], full, _ = narrow(low[rest], width[rest], model.start[new], model.frequency[new], ID_BITS)
-        full = rest[full]
-        code[full] = (code[full] << WORD) | words[np.minimum(at[full], n_words)]
+        low[rest], width[rest], full, _ = narrow(below, wide, model.start.take(new), model.frequency.take(new), ID_BITS)
+        full = rest.take(full)
+        code[full] = (code.take(full) << WORD) | words.take(np.minimum(at.take(full), n_words))
         at[full] += 1
-        model.learn(now, outcome)
+        model.learn(now, place)
         table[step] = now
         if due(step + 1):
             model.refresh(table[known : step + 1].ravel())
